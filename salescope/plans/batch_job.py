@@ -78,9 +78,9 @@ def run_batch_job(
     record_count = int(count[0]) if count else 0
     log.info("batch job read %d sales rows", record_count)
     totals = written.where(F.col("result") != "record_count")
-    for result, table in tables.items():
-        key, _ = RESULTS[result]
-        store.upsert(table, result_frame(totals, result), [key])
+    store.upsert_many(
+        {table: (result_frame(totals, result), [RESULTS[result][0]]) for result, table in tables.items()}
+    )
     seconds = time.monotonic() - started
     if timing:
         append_run_metric(store, "batch", seconds)

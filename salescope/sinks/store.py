@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -108,14 +109,21 @@ class ResultStore:
 
     # -- committing ---------------------------------------------------------
 
+    def _commit_all(self, new_paths: dict[str, list[str]]) -> dict[str, int]:
+        """Log new versions of several tables in one entry, so they appear together."""
+        entries = []
+        for name, paths in new_paths.items():
+            current = self._current(name)
+            entries.append((name, (current[0] if current else 0) + 1, paths, None))
+        log = self.spark.createDataFrame(entries, _LOG_SCHEMA)
+        log = log.withColumn("committed_at", F.localtimestamp())
+        log.coalesce(1).write.mode("append").parquet(self._log_dir)
+        for name, version, paths, _ in entries:
+            self._versions[name] = (version, paths)
+        return {name: version for name, version, _, _ in entries}
+
     def _commit(self, name: str, paths: list[str]) -> int:
-        current = self._current(name)
-        version = (current[0] if current else 0) + 1
-        entry = self.spark.createDataFrame([(name, version, paths, None)], _LOG_SCHEMA)
-        entry = entry.withColumn("committed_at", F.localtimestamp())
-        entry.coalesce(1).write.mode("append").parquet(self._log_dir)
-        self._versions[name] = (version, paths)
-        return version
+        return self._commit_all({name: paths})[name]
 
     def _write(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -141,6 +149,22 @@ class ResultStore:
             return self.replace(name, updates)
         return self.replace(name, merge_by_key(self.read(name), updates, keys))
 
+    def upsert_many(self, merges: dict[str, tuple[DataFrame, list[str]]], parallel: int = 8) -> dict[str, int]:
+        """Upsert several tables and make all new versions visible at once.
+
+        ``merges`` maps a table name to ``(updates, keys)``. The merged
+        tables are written by concurrent Spark jobs; readers then see all of
+        them change in one version-log entry, never some without the others.
+        """
+        merged = {
+            name: merge_by_key(self.read(name), updates, keys) if self.exists(name) else updates
+            for name, (updates, keys) in merges.items()
+        }
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(merged)))) as pool:
+            futures = {name: pool.submit(self._write, name, df) for name, df in merged.items()}
+            paths = {name: [future.result()] for name, future in futures.items()}
+        return self._commit_all(paths)
+
     def ensure(self, name: str, ddl: str) -> bool:
         """Create ``name`` empty with columns ``ddl`` if it is missing; True if created."""
         if self.exists(name):

@@ -63,17 +63,17 @@ def running_totals(messages: DataFrame) -> DataFrame:
 
 
 def write_changes(store: ResultStore, changes: DataFrame, tables: dict[str, str] = STREAM_TABLES) -> None:
-    """Upsert a set of changed grouped totals into the result tables."""
+    """Upsert a set of changed grouped totals into the result tables, all in one commit."""
     long = long_totals(changes)
     count = grand_count(changes).select(
         F.lit("record_count").alias("result"),
         F.lit(None).cast("string").alias("group_key"),
         F.col("record_count").cast("double").alias("total"),
     )
-    store.upsert(STREAM_TOTALS_TABLE, long.unionByName(count), ["result", "group_key"])
+    merges = {STREAM_TOTALS_TABLE: (long.unionByName(count), ["result", "group_key"])}
     for result, table in tables.items():
-        key, _ = RESULTS[result]
-        store.upsert(table, result_frame(long, result), [key])
+        merges[table] = (result_frame(long, result), [RESULTS[result][0]])
+    store.upsert_many(merges)
 
 
 @dataclass
