@@ -24,7 +24,9 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     columns are cast to them (an INT total becomes BIGINT). ``updates`` must
     hold at most one row per key, as aggregates do; then the result holds
     exactly one row per key and merging the same updates again changes
-    nothing.
+    nothing. ``updates`` is read twice (keys for the join, rows for the
+    union), so pass a written table or a checkpointed frame rather than an
+    expensive lazy plan.
     """
     types = {f.name: f.dataType for f in updates.schema.fields}
     aligned = target.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in updates.columns])

@@ -177,14 +177,16 @@ def full_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_revenue_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh per-SKU revenue into the stored batch revenue table."""
     store = _store(spark, data_dir, "upsert-revenue")
-    store.upsert("batch_top_revenue", totals.revenue_totals(_sales(spark, data_dir)), ["sku"])
+    updates = totals.revenue_totals(_sales(spark, data_dir)).checkpoint()
+    store.upsert("batch_top_revenue", updates, ["sku"])
     return store.read("batch_top_revenue")
 
 
 def upsert_qty_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh per-SKU units into the stored batch units table."""
     store = _store(spark, data_dir, "upsert-qty")
-    store.upsert("batch_top_qty", totals.qty_totals(_sales(spark, data_dir)), ["sku"])
+    updates = totals.qty_totals(_sales(spark, data_dir)).checkpoint()
+    store.upsert("batch_top_qty", updates, ["sku"])
     return store.read("batch_top_qty")
 
 
