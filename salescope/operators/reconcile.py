@@ -67,6 +67,38 @@ def full_revenue_reconciliation(streaming: DataFrame, batch: DataFrame) -> DataF
     return ranked(side_by_side(streaming, batch, None, zero_fill=True), "total_revenue_streaming", "sku")
 
 
+def full_qty_reconciliation(streaming: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored streaming and batch units for every SKU of either table, 0 where absent or NULL.
+
+    Ranked by streaming units descending, then SKU ascending.
+    """
+    s = streaming.select(F.col("sku").alias("s_sku"), F.col("total_qty").cast("long").alias("total_qty_streaming"))
+    b = batch.select(F.col("sku").alias("b_sku"), F.col("total_qty").cast("long").alias("total_qty_batch"))
+    joined = s.join(b, s["s_sku"].eqNullSafe(b["b_sku"]), "full_outer").select(
+        F.coalesce("s_sku", "b_sku").alias("sku"), "total_qty_streaming", "total_qty_batch"
+    )
+    filled = joined.fillna(0, subset=["total_qty_streaming", "total_qty_batch"])
+    return ranked(filled, "total_qty_streaming", "sku")
+
+
+def totals_drift(check: DataFrame) -> DataFrame:
+    """Summarise a :func:`totals_check` per result.
+
+    One row per result: keys on either side, keys only in batch, keys only
+    in the stream, keys on both sides whose totals differ (NULL-safe), and
+    the largest absolute difference among those.
+    """
+    both = F.col("in_batch") & F.col("in_stream")
+    differs = both & ~F.col("batch_total").eqNullSafe(F.col("stream_total"))
+    return check.groupBy("result").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(~F.col("in_stream"), 1)).alias("only_batch"),
+        F.count(F.when(~F.col("in_batch"), 1)).alias("only_stream"),
+        F.count(F.when(differs, 1)).alias("differing"),
+        F.max(F.when(differs, F.abs(F.col("batch_total") - F.col("stream_total")))).alias("max_abs_difference"),
+    )
+
+
 def totals_check(batch_totals: DataFrame, stream_totals: DataFrame) -> DataFrame:
     """Compare two sets of ``(result, group_key, total)`` rows key by key.
 
@@ -134,6 +166,14 @@ SELECT sku,
 FROM ({REVENUE_RECONCILIATION_SQL})
 """
 
+FULL_QTY_RECONCILIATION_SQL = """
+SELECT COALESCE(s.sku, b.sku) AS sku,
+       COALESCE(s.total_qty, 0)::BIGINT AS total_qty_streaming,
+       COALESCE(b.total_qty, 0)::BIGINT AS total_qty_batch
+FROM streaming_top_qty s FULL OUTER JOIN batch_top_qty b ON s.sku = b.sku
+ORDER BY total_qty_streaming DESC, sku ASC
+"""
+
 FULL_REVENUE_RECONCILIATION_SQL = """
 SELECT COALESCE(s.sku, b.sku) AS sku,
        COALESCE(s.total_revenue, 0) AS total_revenue_streaming,

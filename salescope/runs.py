@@ -16,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import approx, reconcile, runlog, totals
+from salescope.operators import approx, reconcile, runlog, topic_quality, totals
 from salescope.operators.columns import canonical_sales
 from salescope.operators.totals import RESULTS, four_totals, ranked, result_frame
 from salescope.plans.batch_job import run_batch_job
@@ -139,6 +139,16 @@ def stream_batch_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.totals_check(batch, four_totals(canonical_sales(messages)))
 
 
+def stream_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per total, how many keys the topic and the export disagree on, and by how much."""
+    return reconcile.totals_drift(stream_batch_totals_check(spark, data_dir))
+
+
+def topic_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages in the topic, distinct payloads, and copies delivered more than once."""
+    return topic_quality.redeliveries(read_topic_batch(spark, _message_topic(data_dir)))
+
+
 # -- stored results --------------------------------------------------------------
 
 
@@ -174,6 +184,12 @@ def full_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile.full_revenue_reconciliation(s["streaming_top_revenue"], s["batch_top_revenue"])
 
 
+def full_qty_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored streaming and batch units for every SKU of either table."""
+    s = _stored(spark, data_dir, ["streaming_top_qty", "batch_top_qty"])
+    return reconcile.full_qty_reconciliation(s["streaming_top_qty"], s["batch_top_qty"])
+
+
 def upsert_revenue_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh per-SKU revenue into the stored batch revenue table."""
     store = _store(spark, data_dir, "upsert-revenue")

@@ -96,3 +96,27 @@ def test_labels_and_averages(spark):
         None: None,
         "idle": None,
     }
+
+
+def test_drift_summary(spark):
+    schema = "result STRING, group_key STRING, total DOUBLE"
+    batch = spark.createDataFrame([("r", None, 1.0), ("r", "x", 2.0), ("r", "z", None)], schema)
+    stream = spark.createDataFrame([("r", None, 1.0), ("r", "x", 2.5), ("r", "y", 3.0), ("r", "z", None)], schema)
+    got = reconcile.totals_drift(reconcile.totals_check(batch, stream)).collect()
+    assert [tuple(r) for r in got] == [("r", 4, 0, 1, 1, 0.5)]
+
+
+def test_units_comparison_fills_zero(spark):
+    qty = "sku STRING, total_qty INT"
+    s = spark.createDataFrame([("a", 3), ("b", None)], qty)
+    b = spark.createDataFrame([("a", 1), ("c", 7)], qty)
+    got = [tuple(r) for r in reconcile.full_qty_reconciliation(s, b).collect()]
+    assert got == [("a", 3, 1), ("b", 0, 0), ("c", 0, 7)]
+
+
+def test_redeliveries(spark):
+    from salescope.operators.topic_quality import redeliveries
+
+    rows = [(0, 0, b"{a}"), (0, 1, b"{b}"), (1, 0, b"{a}"), (1, 1, b"{a}"), (1, 2, None)]
+    messages = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, payload BINARY")
+    assert tuple(redeliveries(messages).first()) == (5, 2, 2)
