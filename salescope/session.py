@@ -30,7 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception as exc:  # sessions without a local SparkContext
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set on this session") from exc
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not _is_local(spark):

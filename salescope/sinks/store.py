@@ -55,6 +55,7 @@ class ResultStore:
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self._versions: dict[str, tuple[int, list[str]]] = {}
+        self._log_cache: dict[str, tuple[int, list[str]]] | None = None
         # Open the store, creating an empty version log if there is none yet.
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(self._log_dir)
 
@@ -64,16 +65,18 @@ class ResultStore:
     def _log_dir(self) -> str:
         return f"{self.root}/_versions"
 
-    def _logged(self, name: str) -> tuple[int, list[str]] | None:
+    def _load_log(self) -> dict[str, tuple[int, list[str]]]:
+        """Latest logged version of every table, from one aggregate over the log."""
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_dir)
-        latest = (
-            log.where(F.col("table_name") == name)
-            .orderBy(F.desc("version"))
-            .select("version", "paths")
-            .limit(1)
-            .collect()
+        latest = log.groupBy("table_name").agg(
+            F.max("version").alias("version"), F.max_by("paths", "version").alias("paths")
         )
-        return (latest[0]["version"], list(latest[0]["paths"])) if latest else None
+        return {r["table_name"]: (r["version"], list(r["paths"])) for r in latest.collect()}
+
+    def _logged(self, name: str) -> tuple[int, list[str]] | None:
+        if self._log_cache is None:
+            self._log_cache = self._load_log()
+        return self._log_cache.get(name)
 
     def _seeded(self, name: str) -> tuple[int, list[str]] | None:
         if not self.seed_dir or name not in KNOWN_TABLES:
@@ -86,6 +89,8 @@ class ResultStore:
         return (0, [path])
 
     def _current(self, name: str, refresh: bool = False) -> tuple[int, list[str]] | None:
+        if refresh:
+            self._log_cache = None
         if refresh or name not in self._versions:
             found = self._logged(name) or self._seeded(name)
             if found is None:
