@@ -39,25 +39,23 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates)
 
 
-# Reference SQL (DuckDB): the stored table after merging fresh per-SKU totals.
-UPSERT_REVENUE_SQL = """
-WITH updates AS (
-  SELECT sku,
-         SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE AS total_revenue
-  FROM order_lines GROUP BY sku
-)
-SELECT sku, total_revenue FROM updates
+# Reference SQL (DuckDB): a stored per-SKU table after merging fresh totals
+# over a relation ``{source}`` of sales rows into table ``{target}``.
+UPSERT_REVENUE_TEMPLATE = """
+SELECT sku,
+       SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE AS total_revenue
+FROM {source} GROUP BY sku
 UNION ALL
-SELECT t.sku, t.total_revenue FROM batch_top_revenue t
-WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.sku IS NOT DISTINCT FROM t.sku)
+SELECT t.sku, t.total_revenue FROM {target} t
+WHERE NOT EXISTS (SELECT 1 FROM {source} u WHERE u.sku IS NOT DISTINCT FROM t.sku)
 """
 
-UPSERT_QTY_SQL = """
-WITH updates AS (
-  SELECT sku, SUM(qty)::BIGINT AS total_qty FROM order_lines GROUP BY sku
-)
-SELECT sku, total_qty FROM updates
+UPSERT_QTY_TEMPLATE = """
+SELECT sku, SUM(qty)::BIGINT AS total_qty FROM {source} GROUP BY sku
 UNION ALL
-SELECT t.sku, t.total_qty::BIGINT FROM batch_top_qty t
-WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.sku IS NOT DISTINCT FROM t.sku)
+SELECT t.sku, t.total_qty::BIGINT FROM {target} t
+WHERE NOT EXISTS (SELECT 1 FROM {source} u WHERE u.sku IS NOT DISTINCT FROM t.sku)
 """
+
+UPSERT_REVENUE_SQL = UPSERT_REVENUE_TEMPLATE.format(source="order_lines", target="batch_top_revenue")
+UPSERT_QTY_SQL = UPSERT_QTY_TEMPLATE.format(source="order_lines", target="batch_top_qty")

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.totals import ranked, top_k
+from salescope.operators.totals import FOUR_TOTALS_TEMPLATE, ranked, top_k
+from salescope.sources.messages import PARSE_SALES_MESSAGES_SQL
 
 
 def top_stored(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
@@ -181,3 +182,17 @@ SELECT COALESCE(s.sku, b.sku) AS sku,
 FROM streaming_top_revenue s FULL OUTER JOIN batch_top_revenue b ON s.sku = b.sku
 ORDER BY total_revenue_streaming DESC, sku ASC
 """
+
+STREAM_BATCH_TOTALS_CHECK_SQL = f"""
+WITH parsed AS ({PARSE_SALES_MESSAGES_SQL}),
+b AS ({FOUR_TOTALS_TEMPLATE.format(source="order_lines")}),
+s AS ({FOUR_TOTALS_TEMPLATE.format(source="parsed")})
+SELECT COALESCE(b.result, s.result) AS result,
+       CASE WHEN b.result IS NOT NULL THEN b.group_key ELSE s.group_key END AS group_key,
+       b.result IS NOT NULL AS in_batch,
+       s.result IS NOT NULL AS in_stream,
+       b.total AS batch_total,
+       s.total AS stream_total
+FROM b FULL OUTER JOIN s
+  ON b.result = s.result AND b.group_key IS NOT DISTINCT FROM s.group_key
+"""

@@ -182,55 +182,52 @@ def result_frame(long: DataFrame, result: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view named order_lines) for each total.
-QTY_BY_SKU_SQL = """
+# Reference SQL (DuckDB) for each total, as templates over a relation
+# ``{source}`` of sales rows; the constants read the export, order_lines.
+_USABLE = "CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END"
+
+QTY_BY_SKU_TEMPLATE = """
 SELECT sku, SUM(qty)::BIGINT AS total_qty
-FROM order_lines GROUP BY sku
+FROM {source} GROUP BY sku
 ORDER BY total_qty DESC NULLS LAST, sku ASC NULLS LAST
 """
 
-REVENUE_BY_SKU_SQL = """
-SELECT sku,
-       SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE AS total_revenue
-FROM order_lines GROUP BY sku
+REVENUE_BY_SKU_TEMPLATE = f"""
+SELECT sku, SUM({_USABLE})::DOUBLE AS total_revenue
+FROM {{source}} GROUP BY sku
 ORDER BY total_revenue DESC NULLS LAST, sku ASC NULLS LAST
 """
 
-SALES_BY_CATEGORY_SQL = """
-SELECT category,
-       SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE AS total_sales
-FROM order_lines GROUP BY category
+SALES_BY_CATEGORY_TEMPLATE = f"""
+SELECT category, SUM({_USABLE})::DOUBLE AS total_sales
+FROM {{source}} GROUP BY category
 ORDER BY total_sales DESC NULLS LAST, category ASC NULLS LAST
 """
 
-ORDERS_BY_STATE_SQL = """
+ORDERS_BY_STATE_TEMPLATE = """
 SELECT ship_state, COUNT(*)::BIGINT AS order_count
-FROM order_lines GROUP BY ship_state
+FROM {source} GROUP BY ship_state
 ORDER BY order_count DESC, ship_state ASC NULLS LAST
 """
 
-RECORD_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS record_count FROM order_lines"
-
-TOP_SKUS_BY_REVENUE_SQL = REVENUE_BY_SKU_SQL + "LIMIT 10\n"
-
-TOP_CATEGORIES_SQL = SALES_BY_CATEGORY_SQL + "LIMIT 10\n"
-
-BEST_CATEGORY_SQL = SALES_BY_CATEGORY_SQL + "LIMIT 1\n"
-
-TOP_STATES_SQL = ORDERS_BY_STATE_SQL + "LIMIT 10\n"
-
-FOUR_TOTALS_SQL = """
+FOUR_TOTALS_TEMPLATE = f"""
 SELECT 'qty_by_sku' AS result, sku AS group_key, SUM(qty)::DOUBLE AS total
-FROM order_lines GROUP BY sku
+FROM {{source}} GROUP BY sku
 UNION ALL
-SELECT 'revenue_by_sku', sku,
-       SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE
-FROM order_lines GROUP BY sku
+SELECT 'revenue_by_sku', sku, SUM({_USABLE})::DOUBLE FROM {{source}} GROUP BY sku
 UNION ALL
-SELECT 'sales_by_category', category,
-       SUM(CASE WHEN NOT isnan(amount) THEN amount::DECIMAL(18, 2) END)::DOUBLE
-FROM order_lines GROUP BY category
+SELECT 'sales_by_category', category, SUM({_USABLE})::DOUBLE FROM {{source}} GROUP BY category
 UNION ALL
-SELECT 'orders_by_state', ship_state, COUNT(*)::DOUBLE
-FROM order_lines GROUP BY ship_state
+SELECT 'orders_by_state', ship_state, COUNT(*)::DOUBLE FROM {{source}} GROUP BY ship_state
 """
+
+QTY_BY_SKU_SQL = QTY_BY_SKU_TEMPLATE.format(source="order_lines")
+REVENUE_BY_SKU_SQL = REVENUE_BY_SKU_TEMPLATE.format(source="order_lines")
+SALES_BY_CATEGORY_SQL = SALES_BY_CATEGORY_TEMPLATE.format(source="order_lines")
+ORDERS_BY_STATE_SQL = ORDERS_BY_STATE_TEMPLATE.format(source="order_lines")
+FOUR_TOTALS_SQL = FOUR_TOTALS_TEMPLATE.format(source="order_lines")
+RECORD_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS record_count FROM order_lines"
+TOP_SKUS_BY_REVENUE_SQL = REVENUE_BY_SKU_SQL + "LIMIT 10\n"
+TOP_CATEGORIES_SQL = SALES_BY_CATEGORY_SQL + "LIMIT 10\n"
+BEST_CATEGORY_SQL = SALES_BY_CATEGORY_SQL + "LIMIT 1\n"
+TOP_STATES_SQL = ORDERS_BY_STATE_SQL + "LIMIT 10\n"

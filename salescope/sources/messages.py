@@ -115,3 +115,29 @@ def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame
     )
     position = [F.col("msg_partition"), F.col("msg_offset")] if keep_position else []
     return parsed.select(*position, *typed_sales_columns(F.col("record")))
+
+
+# Reference SQL (DuckDB): every message of order_messages as a typed sales
+# row. A bare NaN is rewritten to null before parsing; a payload that is not
+# one complete JSON object gives NULL in every sales column.
+PARSE_SALES_MESSAGES_SQL = r"""
+WITH raw AS (
+  SELECT msg_partition, msg_offset,
+         regexp_replace(decode(payload), ':\s*NaN\s*([,}])', ': null\1', 'g') AS j
+  FROM order_messages
+),
+obj AS (
+  SELECT msg_partition, msg_offset,
+         CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS j
+  FROM raw
+)
+SELECT msg_partition, msg_offset,
+       json_extract_string(j, '$.SKU') AS sku,
+       json_extract_string(j, '$.Category') AS category,
+       TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.Qty') AS DOUBLE)) AS INTEGER) AS qty,
+       CASE WHEN isfinite(TRY_CAST(json_extract_string(j, '$.Amount') AS DOUBLE))
+            THEN TRY_CAST(json_extract_string(j, '$.Amount') AS DOUBLE) END AS amount,
+       COALESCE(json_extract_string(j, '$."ship-state"'),
+                json_extract_string(j, '$."Shipping State"')) AS ship_state
+FROM obj
+"""

@@ -37,9 +37,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.operators.columns import canonical_sales
-from salescope.operators.totals import RESULTS, grand_count, grouped_totals, long_totals, result_frame
+from salescope.operators.merge import UPSERT_QTY_TEMPLATE, UPSERT_REVENUE_TEMPLATE
+from salescope.operators.totals import (
+    FOUR_TOTALS_TEMPLATE,
+    ORDERS_BY_STATE_TEMPLATE,
+    QTY_BY_SKU_TEMPLATE,
+    RESULTS,
+    REVENUE_BY_SKU_TEMPLATE,
+    SALES_BY_CATEGORY_TEMPLATE,
+    grand_count,
+    grouped_totals,
+    long_totals,
+    result_frame,
+)
 from salescope.sinks.store import ResultStore, append_run_metric
-from salescope.sources.messages import Topic, parse_messages, read_topic_stream
+from salescope.sources.messages import PARSE_SALES_MESSAGES_SQL, Topic, parse_messages, read_topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -186,3 +198,19 @@ def watch(queries: list[StreamingQuery], timeout: float | None) -> None:
         failure = next((q.exception() for q in queries if q.exception() is not None), None)
     if failure is not None:
         raise StreamFailedError(f"streaming query failed: {failure}") from None
+
+
+# Reference SQL (DuckDB): what the streaming job holds once it has drained
+# order_messages, as batch queries over the parsed messages.
+_PARSED = f"WITH parsed AS ({PARSE_SALES_MESSAGES_SQL})\n"
+
+STREAM_QTY_BY_SKU_SQL = _PARSED + QTY_BY_SKU_TEMPLATE.format(source="parsed")
+STREAM_REVENUE_BY_SKU_SQL = _PARSED + REVENUE_BY_SKU_TEMPLATE.format(source="parsed")
+STREAM_SALES_BY_CATEGORY_SQL = _PARSED + SALES_BY_CATEGORY_TEMPLATE.format(source="parsed")
+STREAM_ORDERS_BY_STATE_SQL = _PARSED + ORDERS_BY_STATE_TEMPLATE.format(source="parsed")
+STREAM_FOUR_TOTALS_SQL = _PARSED + FOUR_TOTALS_TEMPLATE.format(source="parsed")
+STREAM_RECORD_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS record_count FROM order_messages"
+STREAM_UPSERT_REVENUE_SQL = _PARSED + UPSERT_REVENUE_TEMPLATE.format(
+    source="parsed", target="streaming_top_revenue"
+)
+STREAM_UPSERT_QTY_SQL = _PARSED + UPSERT_QTY_TEMPLATE.format(source="parsed", target="streaming_top_qty")
