@@ -30,7 +30,7 @@ from salescope.sinks.store import append_run_metric as append_run
 from salescope.sinks.store import ensure_result_tables as ensure_tables
 from salescope.sources.messages import Topic, parse_messages, read_topic_batch
 from salescope.sources.results import stored_results
-from salescope.sources.tables import read_table
+from salescope.sources.tables import read_table, table_path
 from salescope.streaming.totals import StreamTotalsJob
 
 _STORED = ["streaming_top_qty", "batch_top_qty", "streaming_top_revenue", "batch_top_revenue"]
@@ -44,14 +44,22 @@ def _store(spark: SparkSession, data_dir: str, label: str, seeded: bool = True)
     return ResultStore(spark, new_run_dir(spark, label), data_dir if seeded else None)
 
 
-def _message_topic(data_dir: str) -> Topic:
-    """The delivered topic ``order_messages`` of ``data_dir`` as a folder topic."""
-    return Topic(folder=data_dir, file_glob="order_messages.parquet")
+def _message_topic(spark: SparkSession, data_dir: str) -> Topic:
+    """The delivered topic ``order_messages`` of ``data_dir`` as a folder topic.
+
+    A folder of part files is the topic folder itself; a single Parquet file
+    is picked out of ``data_dir`` by its name.
+    """
+    path = table_path(data_dir, "order_messages")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/order_messages.parquet"):
+        return Topic(folder=data_dir, file_glob="order_messages.parquet")
+    return Topic(folder=path)
 
 
 def _stream_job(spark: SparkSession, data_dir: str, label: str, seeded: bool) -> StreamTotalsJob:
     store = _store(spark, data_dir, label, seeded)
-    return StreamTotalsJob(spark, _message_topic(data_dir), store, f"{store.root}/_checkpoint")
+    return StreamTotalsJob(spark, _message_topic(spark, data_dir), store, f"{store.root}/_checkpoint")
 
 
 # -- totals over the sales export ----------------------------------------------
@@ -122,7 +130,7 @@ def validate_sales_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message as a typed sales row; broken ones as empty rows."""
-    return parse_messages(read_topic_batch(spark, _message_topic(data_dir)))
+    return parse_messages(read_topic_batch(spark, _message_topic(spark, data_dir)))
 
 
 def publish_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +143,7 @@ def publish_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four totals from the topic against those from the export, key by key."""
     batch = four_totals(_sales(spark, data_dir))
-    messages = parse_messages(read_topic_batch(spark, _message_topic(data_dir)), keep_position=False)
+    messages = parse_messages(read_topic_batch(spark, _message_topic(spark, data_dir)), keep_position=False)
     return reconcile.totals_check(batch, four_totals(canonical_sales(messages)))
 
 
@@ -146,7 +154,7 @@ def stream_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages in the topic, distinct payloads, and copies delivered more than once."""
-    return topic_quality.redeliveries(read_topic_batch(spark, _message_topic(data_dir)))
+    return topic_quality.redeliveries(read_topic_batch(spark, _message_topic(spark, data_dir)))
 
 
 # -- stored results --------------------------------------------------------------
