@@ -7,12 +7,16 @@ to Kafka, or as new Parquet files in a folder topic (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salescope.functions.json import encode_sales_json
 from salescope.sources.messages import Topic
 
+log = logging.getLogger(__name__)
+
 
 def publish_messages(sales: DataFrame, topic: Topic, records_per_file: int | None = None) -> int:
     """Publish one message per row of ``sales``; return the number written.
@@ -43,4 +47,6 @@ def publish_messages(sales: DataFrame, topic: Topic, records_per_file: int | Non
         ).write.mode("append").option("maxRecordsPerFile", records_per_file or 0).parquet(
             topic.folder
         )
-    return int(observed.get["messages"])
+    published = int(observed.get["messages"])
+    log.info("published %d messages to %s", published, topic.folder or topic.name)
+    return published

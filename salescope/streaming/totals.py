@@ -112,6 +112,7 @@ class StreamTotalsJob:
             return
         write_changes(self.store, changes, self.tables)
         self.epochs.append(epoch_id)
+        log.info("micro-batch %d: committed changed totals to %s", epoch_id, self.store.root)
 
     def start(self, trigger_interval: str | None = "30 seconds", available_now: bool = False) -> StreamingQuery:
         """Start the query; ``available_now`` drains what the topic holds, then stops."""
