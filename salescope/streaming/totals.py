@@ -31,9 +31,9 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.operators.columns import canonical_sales
@@ -106,11 +106,11 @@ class StreamTotalsJob:
 
     def _sink(self, batch: DataFrame, epoch_id: int) -> None:
         path = f"{self.store.root}/_changes/epoch={epoch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        changes = self.spark.read.parquet(path)
-        if changes.isEmpty():
+        observed = Observation(f"changes-{epoch_id}")
+        batch.observe(observed, F.count(F.lit(1)).alias("groups")).write.mode("overwrite").parquet(path)
+        if observed.get["groups"] == 0:
             return
-        write_changes(self.store, changes, self.tables)
+        write_changes(self.store, self.spark.read.parquet(path), self.tables)
         self.epochs.append(epoch_id)
         log.info("micro-batch %d: committed changed totals to %s", epoch_id, self.store.root)
 
