@@ -67,6 +67,8 @@ STREAM_TABLES = {
 # the message count under result 'record_count'.
 STREAM_TOTALS_TABLE = "streaming_totals"
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def running_totals(messages: DataFrame) -> DataFrame:
     """Grouped running totals of parsed messages (see ``grouped_totals``)."""
@@ -102,6 +104,7 @@ class StreamTotalsJob:
     checkpoint: str
     tables: dict[str, str] = field(default_factory=lambda: dict(STREAM_TABLES))
     query_name: str | None = None
+    rocksdb_state: bool = False
     epochs: list[int] = field(default_factory=list)
 
     def _sink(self, batch: DataFrame, epoch_id: int) -> None:
@@ -115,7 +118,14 @@ class StreamTotalsJob:
         log.info("micro-batch %d: committed changed totals to %s", epoch_id, self.store.root)
 
     def start(self, trigger_interval: str | None = "30 seconds", available_now: bool = False) -> StreamingQuery:
-        """Start the query; ``available_now`` drains what the topic holds, then stops."""
+        """Start the query; ``available_now`` drains what the topic holds, then stops.
+
+        With ``rocksdb_state`` the running totals live in RocksDB on the
+        executors' local disks instead of executor memory, which suits many
+        keys; the choice must stay the same for the life of a checkpoint.
+        """
+        if self.rocksdb_state:
+            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         grouped = running_totals(read_topic_stream(self.spark, self.topic))
         writer = (
             grouped.writeStream.outputMode("update")

@@ -115,3 +115,17 @@ def test_watch_stops_every_query_at_the_time_limit(spark, scratch):
     queries = [j.start(trigger_interval="1 second") for j in jobs]
     watch(queries, timeout=3)
     assert not any(q.isActive for q in queries)
+
+
+def test_rocksdb_state_gives_the_same_totals(spark, scratch, messages):
+    topic = Topic(folder=f"{scratch}/topic", max_per_trigger=1)
+    write_shares(messages, topic.folder, 2)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        job = StreamTotalsJob(
+            spark, topic, ResultStore(spark, f"{scratch}/store"), f"{scratch}/checkpoint", rocksdb_state=True
+        )
+        job.drain()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    assert as_set(job.totals()) == as_set(batch_totals(messages))
