@@ -129,3 +129,19 @@ def test_rocksdb_state_gives_the_same_totals(spark, scratch, messages):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
     assert as_set(job.totals()) == as_set(batch_totals(messages))
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, scratch, messages):
+    from salescope.streaming.totals import write_changes
+
+    topic = Topic(folder=f"{scratch}/topic", max_per_trigger=1)
+    write_shares(messages, topic.folder, 2)
+    store = ResultStore(spark, f"{scratch}/store")
+    job = StreamTotalsJob(spark, topic, store, f"{scratch}/checkpoint")
+    job.drain()
+    tables = ["streaming_totals", "streaming_top_qty", "streaming_top_revenue", "streaming_orders_by_state"]
+    before = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in tables}
+    # Apply the last micro-batch's changes once more, as a restart after a lost commit would.
+    write_changes(store, spark.read.parquet(f"{store.root}/_changes/epoch={job.epochs[-1]}"))
+    after = {t: sorted(map(tuple, ResultStore(spark, store.root).read(t).collect()), key=str) for t in tables}
+    assert after == before
