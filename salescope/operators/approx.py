@@ -26,7 +26,8 @@ import math
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,42 +51,58 @@ def approx_distinct_skus(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 _SUMMARY_SCHEMA = "sku STRING, pos DOUBLE, neg DOUBLE"
 
 
-def _cut(counters: pd.Series, m: int) -> pd.Series:
-    """Weighted Misra-Gries reduction to at most ``m`` positive counters."""
-    if len(counters) <= m:
-        return counters
-    threshold = counters.nlargest(m + 1).iloc[-1]
-    reduced = counters - threshold
-    return reduced[reduced > 0]
+def _cut(table: pa.Table, column: str, m: int) -> pa.Table:
+    """Weighted Misra-Gries reduction of one side to at most ``m`` positive counters."""
+    kept = table.filter(pc.greater(table.column(column), 0)).select(["sku", column])
+    if kept.num_rows > m:
+        top = pc.select_k_unstable(kept, k=m + 1, sort_keys=[(column, "descending")])
+        threshold = pc.min(pc.take(kept.column(column), top))
+        kept = kept.set_column(1, column, pc.subtract(kept.column(column), threshold))
+        kept = kept.filter(pc.greater(kept.column(column), 0))
+    return kept
+
+
+def _fold(parts: list[pa.Table], m: int) -> pa.Table:
+    """Add up per-key weights and cut each side back; rows are ``sku, pos, neg``."""
+    merged = pa.concat_tables(parts).group_by("sku").aggregate([("pos", "sum"), ("neg", "sum")])
+    merged = pa.table({"sku": merged.column("sku"), "pos": merged.column("pos_sum"), "neg": merged.column("neg_sum")})
+    pos, neg = _cut(merged, "pos", m), _cut(merged, "neg", m)
+    no_pos = pa.array([0.0] * neg.num_rows, pa.float64())
+    no_neg = pa.array([0.0] * pos.num_rows, pa.float64())
+    return pa.concat_tables(
+        [
+            pa.table({"sku": pos.column("sku"), "pos": pos.column("pos"), "neg": no_neg}),
+            pa.table({"sku": neg.column("sku"), "pos": no_pos, "neg": neg.column("neg")}),
+        ]
+    )
 
 
 def _summarise(m: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pos = pd.Series(dtype="float64")
-        neg = pd.Series(dtype="float64")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each Arrow batch is aggregated once in Arrow's C++ hash aggregate;
+        # the buffered batch aggregates are folded into the summary only when
+        # they outgrow a few times m, so no Python object is made per row.
+        pending, pending_rows = [], 0
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            amount = batch["amount"]
-            key = batch["sku"].astype(object).where(batch["sku"].notna(), None)
-            for side, weights in (("pos", amount.clip(lower=0)), ("neg", (-amount).clip(lower=0))):
-                grouped = weights.groupby(key, dropna=False, sort=False).sum()
-                grouped = grouped[grouped > 0]
-                current = pos if side == "pos" else neg
-                merged = pd.concat([current, grouped]).groupby(level=0, dropna=False, sort=False).sum()
-                if len(merged) > 2 * m:
-                    merged = _cut(merged, m)
-                if side == "pos":
-                    pos = merged
-                else:
-                    neg = merged
-        pos, neg = _cut(pos, m), _cut(neg, m)
-        keys = pos.index.union(neg.index)
-        if len(keys):
-            out = pd.DataFrame({"sku": keys, "pos": pos.reindex(keys, fill_value=0.0).values,
-                                "neg": neg.reindex(keys, fill_value=0.0).values})
-            out["sku"] = out["sku"].astype(object).where(out["sku"].notna(), None)
-            yield out
+            amount = batch.column("amount")
+            weights = pa.table(
+                {
+                    "sku": batch.column("sku"),
+                    "pos": pc.max_element_wise(amount, 0.0),
+                    "neg": pc.max_element_wise(pc.negate(amount), 0.0),
+                }
+            )
+            part = weights.group_by("sku").aggregate([("pos", "sum"), ("neg", "sum")])
+            part = pa.table({"sku": part.column("sku"), "pos": part.column("pos_sum"), "neg": part.column("neg_sum")})
+            pending.append(part)
+            pending_rows += part.num_rows
+            if pending_rows > 4 * m:
+                pending = [_fold(pending, m)]
+                pending_rows = pending[0].num_rows
+        if pending:
+            yield from _fold(pending, m).to_batches()
 
     return summarise
 
@@ -100,6 +117,6 @@ def approx_top_skus_by_revenue(sales: DataFrame, k: int = 10, e: float = 0.0001)
     usable = sales.select("sku", usable_amount("amount").alias("amount")).where(
         F.col("amount").isNotNull() & (F.col("amount") != 0)
     )
-    summaries = usable.mapInPandas(_summarise(m), _SUMMARY_SCHEMA)
+    summaries = usable.mapInArrow(_summarise(m), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("sku").agg((F.sum("pos") - F.sum("neg")).alias("est_revenue"))
     return merged.orderBy(F.desc("est_revenue"), F.asc_nulls_last("sku")).limit(k)
