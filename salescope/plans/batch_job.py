@@ -1,10 +1,10 @@
 """The batch sales job: check the export's columns, compute the four totals,
 store them in result tables and log the run time.
 
-The export is scanned once: all four totals and the row count come from one
-grouping-sets aggregate, written once as the ``batch_totals`` table. Every
-result table is then merged from that small written table, so the export is
-never re-read and a lost executor only costs its own tasks.
+The four totals are computed once and written as the ``batch_totals`` table;
+the row count is the sum of the state counts. Every result table is then
+merged from that small written table, so the export is never re-read for
+them and a lost executor only costs its own tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.columns import canonical_sales
-from salescope.operators.totals import RESULTS, grand_count, grouped_totals, long_totals, result_frame
+from salescope.operators.totals import RESULTS, four_totals, result_frame
 from salescope.sinks.store import ResultStore, append_run_metric
 from salescope.sources.csv import read_sales_csv
 
@@ -31,8 +31,7 @@ BATCH_TABLES = {
     "orders_by_state": "batch_orders_by_state",
 }
 
-# All batch totals in one table: (result, group_key, total), including the
-# row count under result 'record_count'.
+# All batch totals in one table: (result, group_key, total).
 BATCH_TOTALS_TABLE = "batch_totals"
 
 
@@ -66,18 +65,11 @@ def run_batch_job(
     """
     started = time.monotonic()
     canonical = canonical_sales(sales)
-    grouped = grouped_totals(canonical)
-    count_row = grand_count(grouped).select(
-        F.lit("record_count").alias("result"),
-        F.lit(None).cast("string").alias("group_key"),
-        F.col("record_count").cast("double").alias("total"),
-    )
-    store.replace(BATCH_TOTALS_TABLE, long_totals(grouped).unionByName(count_row))
-    written = store.read(BATCH_TOTALS_TABLE)
-    count = written.where(F.col("result") == "record_count").select("total").first()
-    record_count = int(count[0]) if count else 0
+    store.replace(BATCH_TOTALS_TABLE, four_totals(canonical))
+    totals = store.read(BATCH_TOTALS_TABLE)
+    count = totals.where(F.col("result") == "orders_by_state").agg(F.sum("total")).first()[0]
+    record_count = int(count or 0)
     log.info("batch job read %d sales rows", record_count)
-    totals = written.where(F.col("result") != "record_count")
     store.upsert_many(
         {table: (result_frame(totals, result), [RESULTS[result][0]]) for result, table in tables.items()}
     )
