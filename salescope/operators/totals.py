@@ -174,8 +174,9 @@ def four_totals(sales: DataFrame) -> DataFrame:
     revenue per category and rows per state. Each reads only its columns. On
     a batch this beats one grouping-sets aggregate, which expands every row
     four ways and hashes four-column keys (measured 8.6 s against 13.7 s on
-    55 million rows); streams use :func:`grouped_totals`, where reading the
-    topic once matters more.
+    55 million rows). Where producing the rows costs more than aggregating
+    them, as for parsed messages, use :func:`grouped_totals` instead, which
+    reads its input once (7.8 s against 15 s on 4.9 million messages).
     """
     by_sku = sales.groupBy("sku").agg(F.sum("qty").alias("qty"), F.sum(cents("amount")).alias("cents"))
     sku_rows = by_sku.select(

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from salescope.operators import approx, reconcile, runlog, topic_quality, totals
 from salescope.operators.columns import canonical_sales
-from salescope.operators.totals import RESULTS, four_totals, ranked, result_frame
+from salescope.operators.totals import (
+    RESULTS,
+    four_totals,
+    grouped_totals,
+    long_totals,
+    ranked,
+    result_frame,
+)
 from salescope.plans.batch_job import run_batch_job
 from salescope.plans.benchmark import run_benchmark
 from salescope.plans.end_to_end import run_end_to_end
@@ -144,7 +151,9 @@ def stream_batch_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four totals from the topic against those from the export, key by key."""
     batch = four_totals(_sales(spark, data_dir))
     messages = parse_messages(read_topic_batch(spark, _message_topic(spark, data_dir)), keep_position=False)
-    return reconcile.totals_check(batch, four_totals(canonical_sales(messages)))
+    # Parsing dominates on the message side, so its totals come from one pass.
+    stream = long_totals(grouped_totals(canonical_sales(messages)))
+    return reconcile.totals_check(batch, stream)
 
 
 def stream_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
