@@ -39,11 +39,14 @@ from salescope.functions.values import usable_amount
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct_skus(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_skus(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
     """One row: the estimated number of distinct non-NULL SKU values.
 
     HyperLogLog++ with relative standard deviation ``rsd``; repeated rows do
-    not change the estimate. The empty string counts as a value.
+    not change the estimate. The empty string counts as a value. The default
+    (4096 registers, standard error about 1.6%) keeps the estimate within 5%
+    of the truth with over 99% probability; halving ``rsd`` quadruples the
+    per-task sketch that every task builds and ships.
     """
     return sales.agg(F.approx_count_distinct("sku", rsd).alias("distinct_skus"))
 
