@@ -145,26 +145,37 @@ class StreamTotalsJob:
         query = self.start(available_now=True)
         watch([query], timeout=None)
 
-    def bounded_run(self, trigger_interval: str = "30 seconds", time_limit: float = 120.0) -> None:
-        """Refresh every ``trigger_interval`` and stop after ``time_limit`` seconds."""
+    def bounded_run(self, trigger_interval: str = "30 seconds", time_limit: float | None = 120.0) -> None:
+        """Refresh every ``trigger_interval``; stop after ``time_limit`` seconds (None: run until stopped)."""
         query = self.start(trigger_interval=trigger_interval)
         watch([query], timeout=time_limit)
 
+    def _all_totals(self) -> DataFrame:
+        if self.store.exists(STREAM_TOTALS_TABLE):
+            return self.store.read(STREAM_TOTALS_TABLE)
+        return self.spark.createDataFrame([], "result STRING, group_key STRING, total DOUBLE")
+
     def totals(self) -> DataFrame:
-        """The four running totals as ``(result, group_key, total)`` rows."""
-        return self.store.read(STREAM_TOTALS_TABLE).where(F.col("result") != "record_count")
+        """The four running totals as ``(result, group_key, total)`` rows (none before any message)."""
+        return self._all_totals().where(F.col("result") != "record_count")
 
     def record_count(self) -> DataFrame:
         """One row: the number of messages consumed so far."""
-        rows = self.store.read(STREAM_TOTALS_TABLE).where(F.col("result") == "record_count")
+        rows = self._all_totals().where(F.col("result") == "record_count")
         return rows.select(F.col("total").cast("long").alias("record_count")).unionByName(
             self.spark.createDataFrame([(0,)], "record_count BIGINT")
         ).agg(F.max("record_count").alias("record_count"))
 
     def run(self, timing: bool = False, trigger_interval: str | None = None, time_limit: float | None = None) -> float:
-        """Drain (or, with a time limit, run bounded) and optionally log the duration."""
+        """Run the job and optionally log its duration.
+
+        Without a trigger interval or time limit it drains the topic and
+        stops. Otherwise it refreshes every ``trigger_interval`` (30 seconds
+        by default) until ``time_limit`` seconds have passed, or until it is
+        stopped when there is no limit.
+        """
         started = time.monotonic()
-        if time_limit is None:
+        if trigger_interval is None and time_limit is None:
             self.drain()
         else:
             self.bounded_run(trigger_interval or "30 seconds", time_limit)

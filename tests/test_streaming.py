@@ -145,3 +145,13 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch, messages):
     write_changes(store, spark.read.parquet(f"{store.root}/_changes/epoch={job.epochs[-1]}"))
     after = {t: sorted(map(tuple, ResultStore(spark, store.root).read(t).collect()), key=str) for t in tables}
     assert after == before
+
+
+def test_empty_topic_gives_empty_totals(spark, scratch):
+    topic = Topic(folder=f"{scratch}/topic")
+    spark.createDataFrame([], "msg_partition INT, msg_offset BIGINT, published_at TIMESTAMP_NTZ, payload BINARY").write.parquet(topic.folder)
+    job = StreamTotalsJob(spark, topic, ResultStore(spark, f"{scratch}/store"), f"{scratch}/checkpoint")
+    job.drain()
+    assert job.epochs == []
+    assert job.totals().count() == 0
+    assert job.record_count().first()[0] == 0
