@@ -26,9 +26,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-PARSED_SCHEMA = "msg_partition INT, msg_offset BIGINT, sku STRING, category STRING, qty INT, amount DOUBLE, ship_state STRING"
-
-
 @dataclass
 class Topic:
     """Where sales messages are read from.

@@ -12,9 +12,6 @@ from salescope.sinks.store import ResultStore
 from salescope.sources.messages import Topic, parse_messages
 from salescope.streaming.totals import StreamTotalsJob, watch
 
-LONG_KEY = ["result", "group_key"]
-
-
 def as_set(df):
     return {(r["result"], r["group_key"], r["total"]) for r in df.collect()}
 
