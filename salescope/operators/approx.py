@@ -5,7 +5,7 @@
 ``approx_top_skus_by_revenue`` finds the highest-revenue SKUs with a
 mergeable heavy-hitter summary (the weighted Misra-Gries summary). Each task
 keeps at most ``m = ceil(1/e)`` counters for positive and for negative
-amounts while it reads its rows; whenever a summary grows past ``2m``
+amounts (in whole minor units, so sums are exact) while it reads its rows; whenever a summary grows past ``2m``
 counters it is cut back by subtracting its ``(m+1)``-th largest counter.
 Every cut removes at least ``m+1`` times its size from the summary, so the
 counters of a task underestimate each SKU's weight by at most
@@ -32,7 +32,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.values import usable_amount
+from salescope.functions.values import cents, money_from_cents
 
 # The summary code runs in Python workers, which need not have this package
 # installed; ship this module's functions by value.
@@ -51,7 +51,7 @@ def approx_distinct_skus(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
     return sales.agg(F.approx_count_distinct("sku", rsd).alias("distinct_skus"))
 
 
-_SUMMARY_SCHEMA = "sku STRING, pos DOUBLE, neg DOUBLE"
+_SUMMARY_SCHEMA = "sku STRING, pos BIGINT, neg BIGINT"
 
 
 def _cut(table: pa.Table, column: str, m: int) -> pa.Table:
@@ -70,8 +70,8 @@ def _fold(parts: list[pa.Table], m: int) -> pa.Table:
     merged = pa.concat_tables(parts).group_by("sku").aggregate([("pos", "sum"), ("neg", "sum")])
     merged = pa.table({"sku": merged.column("sku"), "pos": merged.column("pos_sum"), "neg": merged.column("neg_sum")})
     pos, neg = _cut(merged, "pos", m), _cut(merged, "neg", m)
-    no_pos = pa.array([0.0] * neg.num_rows, pa.float64())
-    no_neg = pa.array([0.0] * pos.num_rows, pa.float64())
+    no_pos = pa.array([0] * neg.num_rows, pa.int64())
+    no_neg = pa.array([0] * pos.num_rows, pa.int64())
     return pa.concat_tables(
         [
             pa.table({"sku": pos.column("sku"), "pos": pos.column("pos"), "neg": no_neg}),
@@ -89,12 +89,12 @@ def _summarise(m: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            amount = batch.column("amount")
+            amount = batch.column("cents")
             weights = pa.table(
                 {
                     "sku": batch.column("sku"),
-                    "pos": pc.max_element_wise(amount, 0.0),
-                    "neg": pc.max_element_wise(pc.negate(amount), 0.0),
+                    "pos": pc.max_element_wise(amount, 0),
+                    "neg": pc.max_element_wise(pc.negate(amount), 0),
                 }
             )
             part = weights.group_by("sku").aggregate([("pos", "sum"), ("neg", "sum")])
@@ -117,9 +117,9 @@ def approx_top_skus_by_revenue(sales: DataFrame, k: int = 10, e: float = 0.0001)
     returned. Rows are listed by ``est_revenue`` descending, SKU ascending.
     """
     m = math.ceil(1.0 / e)
-    usable = sales.select("sku", usable_amount("amount").alias("amount")).where(
-        F.col("amount").isNotNull() & (F.col("amount") != 0)
+    usable = sales.select("sku", cents("amount").alias("cents")).where(
+        F.col("cents").isNotNull() & (F.col("cents") != 0)
     )
     summaries = usable.mapInArrow(_summarise(m), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("sku").agg((F.sum("pos") - F.sum("neg")).alias("est_revenue"))
+    merged = summaries.groupBy("sku").agg(money_from_cents(F.sum("pos") - F.sum("neg")).alias("est_revenue"))
     return merged.orderBy(F.desc("est_revenue"), F.asc_nulls_last("sku")).limit(k)
