@@ -49,3 +49,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(expected_keys: int, executor_cores: int = 4) -> dict[str, str]:
+    """Session settings sized for runs with about ``expected_keys`` groups (SKUs and other keys).
+
+    Apply them when building the session (or with ``spark-submit --conf``).
+    Scans split the input into 256 MiB pieces. Aggregates shrink the data to
+    about one row per key and map task before the shuffle, so the shuffle
+    partition count follows the key count: roughly 1 million keys (about
+    128 MiB of state or merge input) per partition, never fewer than the
+    cores of 50 executors. Adaptive execution then coalesces small shuffle
+    partitions and splits skewed join partitions at run time. For a
+    streaming checkpoint the count is fixed when it first starts, so size it
+    for the largest key count the stream will reach.
+    """
+    partitions = max(50 * executor_cores, -(-expected_keys // 1_000_000))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            if expected_keys > 10_000_000
+            else "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        ),
+    }

@@ -86,3 +86,14 @@ def test_append_run_metric(spark, scratch, sf0001):
     assert all(r["recorded_at"] is not None for r in new)
     assert dict(log.dtypes)["recorded_at"] == "timestamp_ntz"
     assert before.exceptAll(log).count() == 0
+
+
+def test_scale_settings():
+    from salescope.session import scale_settings
+
+    small = scale_settings(expected_keys=50_000)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert small["spark.sql.streaming.stateStore.providerClass"].endswith("HDFSBackedStateStoreProvider")
+    large = scale_settings(expected_keys=2_000_000_000, executor_cores=8)
+    assert large["spark.sql.shuffle.partitions"] == "2000"
+    assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
