@@ -52,3 +52,23 @@ def test_four_totals_match_brute_force(spark, rows, partitions):
     ).repartition(partitions)
     got = {tuple(r) for r in four_totals(canonical_sales(df)).collect()}
     assert got == brute_force(rows)
+
+
+MERGE_KEYS = st.sampled_from([None, "", "a", "A", "a ", "b", "c", "007"])
+TABLE = st.dictionaries(MERGE_KEYS, st.one_of(st.none(), st.integers(-1000, 1000)), max_size=8)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=TABLE, updates=TABLE)
+def test_merge_matches_dictionary_update(spark, target, updates):
+    from salescope.operators.merge import merge_by_key
+
+    schema = "sku STRING, total_qty BIGINT"
+    t = spark.createDataFrame(list(target.items()), schema)
+    u = spark.createDataFrame(list(updates.items()), schema)
+    merged = merge_by_key(t, u, ["sku"])
+    rows = [tuple(r) for r in merged.collect()]
+    assert len(rows) == len({k for k, _ in rows})
+    assert dict(rows) == {**target, **updates}
+    again = merge_by_key(merged, u, ["sku"])
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str)
