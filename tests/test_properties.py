@@ -72,3 +72,76 @@ def test_merge_matches_dictionary_update(spark, target, updates):
     assert dict(rows) == {**target, **updates}
     again = merge_by_key(merged, u, ["sku"])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str)
+
+
+TEXT = st.one_of(st.none(), st.just(float("nan")), st.text(min_size=0, max_size=6))
+NUMBER = st.one_of(
+    st.none(),
+    st.just(float("nan")),
+    st.just(float("inf")),
+    st.integers(-1000, 1000),
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(lambda v: round(v, 2)),
+    st.integers(-1000, 1000).map(lambda v: f"{v / 4}"),
+    st.sampled_from(["abc", "", " 7", "2.0", "-2.9", "1e2"]),
+)
+MESSAGE = st.one_of(
+    st.fixed_dictionaries(
+        {"SKU": TEXT, "Category": TEXT, "Qty": NUMBER, "Amount": NUMBER, "ship-state": TEXT},
+        optional={"Extra": st.booleans()},
+    ),
+    st.just("{broken"),
+)
+
+
+def encode(message):
+    """JSON as a pandas-based producer writes it: a missing value is a bare NaN."""
+    import json
+
+    if isinstance(message, str):
+        return message
+    return json.dumps({k: (float("nan") if v is None else v) for k, v in message.items()})
+
+
+def expected_row(payload):
+    import json
+
+    try:
+        record = json.loads(payload)
+    except ValueError:
+        return (None, None, None, None, None)
+
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    def number(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        try:
+            value = float(v)
+        except (TypeError, ValueError):
+            return None
+        return value if math.isfinite(value) else None
+
+    qty = number(record.get("Qty"))
+    qty = int(qty) if qty is not None and abs(qty) < 2**31 else None
+    return (
+        text(record.get("SKU")),
+        text(record.get("Category")),
+        qty,
+        number(record.get("Amount")),
+        text(record.get("ship-state")),
+    )
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(messages=st.lists(MESSAGE, max_size=25))
+def test_parsing_matches_python_json(spark, messages):
+    from salescope.sources.messages import parse_messages
+
+    payloads = [encode(m) for m in messages]
+    df = spark.createDataFrame(
+        [(0, i, p.encode("utf-8")) for i, p in enumerate(payloads)],
+        "msg_partition INT, msg_offset BIGINT, payload BINARY",
+    )
+    got = [tuple(r)[2:] for r in parse_messages(df).orderBy("msg_offset").collect()]
+    assert got == [expected_row(p) for p in payloads]
