@@ -145,3 +145,31 @@ def test_parsing_matches_python_json(spark, messages):
     )
     got = [tuple(r)[2:] for r in parse_messages(df).orderBy("msg_offset").collect()]
     assert got == [expected_row(p) for p in payloads]
+
+
+CELL = st.text(alphabet=st.sampled_from(list('aZ0 ,"\n-é')), max_size=6)
+CSV_ROW = st.tuples(
+    CELL,
+    CELL,
+    st.one_of(st.none(), st.integers(-5, 400)),
+    st.one_of(st.none(), st.integers(-100_000, 100_000).map(lambda c: c / 100)),
+    CELL,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(CSV_ROW, max_size=20), state_header=st.sampled_from(["ship-state", "Shipping State"]))
+def test_csv_round_trip(spark, tmp_path_factory, rows, state_header):
+    import csv
+
+    from salescope.sources.csv import read_sales_csv
+
+    folder = tmp_path_factory.mktemp("export")
+    with open(folder / "export.csv", "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator="\n")
+        writer.writerow(["SKU", "Category", "Qty", "Amount", state_header])
+        for sku, category, qty, amount, state in rows:
+            writer.writerow([sku, category, "" if qty is None else qty, "" if amount is None else amount, state])
+    got = [tuple(r) for r in read_sales_csv(spark, str(folder / "export.csv")).collect()]
+    expected = [(s or None, c or None, q, a, st_ or None) for s, c, q, a, st_ in rows]
+    assert got == expected
