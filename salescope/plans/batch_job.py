@@ -23,15 +23,14 @@ from salescope.sources.csv import read_sales_csv
 
 log = logging.getLogger(__name__)
 
-# Result table for each total kept by the batch job.
+# Per-SKU result tables the batch job keeps by upsert. Category totals and
+# state counts are stored once, in the all-totals table below.
 BATCH_TABLES = {
     "qty_by_sku": "batch_top_qty",
     "revenue_by_sku": "batch_top_revenue",
-    "sales_by_category": "batch_sales_by_category",
-    "orders_by_state": "batch_orders_by_state",
 }
 
-# All batch totals in one table: (result, group_key, total).
+# All totals of the latest batch run in one result table: (result, group_key, total).
 BATCH_TOTALS_TABLE = "batch_totals"
 
 
@@ -59,8 +58,8 @@ def run_batch_job(
 
     Fails with ``MissingColumnsError`` before any write when category,
     amount or the shipping state is missing. SKU units and revenue are
-    upserted by SKU (NULL SKU included), as are category totals and state
-    counts. With ``timing`` one ``('batch', seconds)`` row is appended to
+    upserted by SKU (NULL SKU included); category totals and state counts
+    are stored with them in ``batch_totals``. With ``timing`` one ``('batch', seconds)`` row is appended to
     ``performance_metrics``.
     """
     started = time.monotonic()

@@ -55,16 +55,15 @@ from salescope.sources.messages import PARSE_SALES_MESSAGES_SQL, Topic, parse_me
 
 log = logging.getLogger(__name__)
 
-# Result table for each total kept by the streaming job.
+# Per-SKU result tables the streaming job keeps by upsert. Category totals
+# and state counts are stored once, in the all-totals table below.
 STREAM_TABLES = {
     "qty_by_sku": "streaming_top_qty",
     "revenue_by_sku": "streaming_top_revenue",
-    "sales_by_category": "streaming_sales_by_category",
-    "orders_by_state": "streaming_orders_by_state",
 }
 
-# All running totals in one table: (result, group_key, total), including
-# the message count under result 'record_count'.
+# All running totals in one result table: (result, group_key, total),
+# including the message count under result 'record_count'.
 STREAM_TOTALS_TABLE = "streaming_totals"
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -159,6 +158,10 @@ class StreamTotalsJob:
         """The four running totals as ``(result, group_key, total)`` rows (none before any message)."""
         return self._all_totals().where(F.col("result") != "record_count")
 
+    def result(self, result: str) -> DataFrame:
+        """One running total with its own columns, e.g. ``category, total_sales``."""
+        return result_frame(self.totals(), result)
+
     def record_count(self) -> DataFrame:
         """One row: the number of messages consumed so far."""
         rows = self._all_totals().where(F.col("result") == "record_count")

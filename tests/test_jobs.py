@@ -48,7 +48,9 @@ def test_batch_job_stores_every_total_and_logs(spark, scratch, export):
     assert got == totals_of(four_totals(read_sales_csv(spark, export)))
     qty = {r["sku"]: r["total_qty"] for r in store.read("batch_top_qty").collect()}
     assert qty == {"A-1": 3, "B-2": 3, "007": 2, "C-3": None, None: 1, "D-4": -2}
-    states = {r["ship_state"]: r["order_count"] for r in store.read("batch_orders_by_state").collect()}
+    from salescope.operators.totals import result_frame
+
+    states = {r["ship_state"]: r["order_count"] for r in result_frame(store.read("batch_totals"), "orders_by_state").collect()}
     assert states == {"North": 4, "north": 1, "South": 2, None: 1}
     runs = store.read("performance_metrics").collect()
     assert [r["processing_type"] for r in runs] == ["batch"] and runs[0]["execution_time"] > 0

@@ -136,7 +136,7 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch, messages):
     store = ResultStore(spark, f"{scratch}/store")
     job = StreamTotalsJob(spark, topic, store, f"{scratch}/checkpoint")
     job.drain()
-    tables = ["streaming_totals", "streaming_top_qty", "streaming_top_revenue", "streaming_orders_by_state"]
+    tables = ["streaming_totals", "streaming_top_qty", "streaming_top_revenue"]
     before = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in tables}
     # Apply the last micro-batch's changes once more, as a restart after a lost commit would.
     write_changes(store, spark.read.parquet(f"{store.root}/_changes/epoch={job.epochs[-1]}"))
