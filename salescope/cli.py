@@ -65,6 +65,7 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--time-limit", type=float, default=None, help="stop after this many seconds")
     stream.add_argument("--timing", action="store_true")
     stream.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
+    stream.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint")
 
     publish = jobs.add_parser("publish", help="publish sales rows as messages")
     publish.add_argument("--input", required=True, nargs="+")
@@ -97,7 +98,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"batch run: {run.record_count} rows in {run.seconds:.2f} s")
     elif args.job == "stream":
         store = ResultStore(spark, args.store, args.seed)
-        job = StreamTotalsJob(spark, _topic(args), store, args.checkpoint, rocksdb_state=args.rocksdb)
+        job = StreamTotalsJob(
+            spark, _topic(args), store, args.checkpoint,
+            rocksdb_state=args.rocksdb, state_partitions=args.state_partitions,
+        )
         seconds = job.run(timing=args.timing, trigger_interval=args.interval, time_limit=args.time_limit)
         print(f"streaming run: {job.record_count().first()[0]} messages in {seconds:.2f} s")
     elif args.job == "publish":

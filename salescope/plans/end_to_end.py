@@ -32,10 +32,11 @@ def run_end_to_end(
     store: ResultStore,
     checkpoint: str,
     timing: bool = True,
+    state_partitions: int | None = None,
 ) -> FullRun:
     """Publish ``sales`` to ``topic``, stream it into ``store``, run batch, report."""
     published = publish_messages(sales, topic)
-    stream_job = StreamTotalsJob(spark, topic, store, checkpoint)
+    stream_job = StreamTotalsJob(spark, topic, store, checkpoint, state_partitions=state_partitions)
     stream_seconds = stream_job.run(timing=timing)
     batch = run_batch_job(sales, store, timing=timing)
     store.ensure("performance_metrics", KNOWN_TABLES["performance_metrics"])

@@ -64,9 +64,20 @@ def _message_topic(spark: SparkSession, data_dir: str) -> Topic:
     return Topic(folder=path)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new checkpoint: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _stream_job(spark: SparkSession, data_dir: str, label: str, seeded: bool) -> StreamTotalsJob:
     store = _store(spark, data_dir, label, seeded)
-    return StreamTotalsJob(spark, _message_topic(spark, data_dir), store, f"{store.root}/_checkpoint")
+    return StreamTotalsJob(
+        spark,
+        _message_topic(spark, data_dir),
+        store,
+        f"{store.root}/_checkpoint",
+        state_partitions=_state_partitions(spark),
+    )
 
 
 # -- totals over the sales export ----------------------------------------------
@@ -341,7 +352,9 @@ def publish_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "roundtrip", seeded=False)
     topic = Topic(folder=f"{store.root}/_topic", max_per_trigger=1)
     publish_messages(sales, topic, records_per_file=max(1, -(-rows // 4)))
-    job = StreamTotalsJob(spark, topic, store, f"{store.root}/_checkpoint")
+    job = StreamTotalsJob(
+        spark, topic, store, f"{store.root}/_checkpoint", state_partitions=_state_partitions(spark)
+    )
     job.drain()
     return job.totals()
 
@@ -373,5 +386,6 @@ def end_to_end_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
         Topic(folder=f"{store.root}/_topic"),
         store,
         f"{store.root}/_checkpoint",
+        state_partitions=_state_partitions(spark),
     )
     return run.report["comparison"]

@@ -104,6 +104,7 @@ class StreamTotalsJob:
     tables: dict[str, str] = field(default_factory=lambda: dict(STREAM_TABLES))
     query_name: str | None = None
     rocksdb_state: bool = False
+    state_partitions: int | None = None
     epochs: list[int] = field(default_factory=list)
 
     def _sink(self, batch: DataFrame, epoch_id: int) -> None:
@@ -122,6 +123,11 @@ class StreamTotalsJob:
         With ``rocksdb_state`` the running totals live in RocksDB on the
         executors' local disks instead of executor memory, which suits many
         keys; the choice must stay the same for the life of a checkpoint.
+        ``state_partitions`` sets how many partitions hold the state. A new
+        checkpoint takes it from the session's shuffle partition count at
+        its first start and keeps it for life; adaptive execution cannot
+        coalesce stateful partitions, so a count far above the key count
+        only adds per-partition work to every micro-batch.
         """
         if self.rocksdb_state:
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -137,7 +143,16 @@ class StreamTotalsJob:
             writer = writer.trigger(availableNow=True)
         elif trigger_interval:
             writer = writer.trigger(processingTime=trigger_interval)
-        return writer.start()
+        if not self.state_partitions:
+            return writer.start()
+        # The query runs on a copy of the session's settings taken at start,
+        # so the session's own value is restored right after.
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
 
     def drain(self) -> None:
         """Process every message the topic holds now, then stop."""

@@ -152,3 +152,17 @@ def test_empty_topic_gives_empty_totals(spark, scratch):
     assert job.epochs == []
     assert job.totals().count() == 0
     assert job.record_count().first()[0] == 0
+
+
+def test_state_partitions_are_set_for_the_query_only(spark, scratch, messages):
+    topic = Topic(folder=f"{scratch}/topic")
+    write_shares(messages, topic.folder, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = StreamTotalsJob(
+        spark, topic, ResultStore(spark, f"{scratch}/store"), f"{scratch}/checkpoint", state_partitions=3
+    )
+    query = job.start(available_now=True)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    watch([query], timeout=None)
+    assert [op["numShufflePartitions"] for op in query.lastProgress["stateOperators"]] == [3]
+    assert as_set(job.totals()) == as_set(batch_totals(messages))
