@@ -85,6 +85,7 @@ def parser() -> argparse.ArgumentParser:
     bench.add_argument("--store", required=True)
     bench.add_argument("--seed")
     bench.add_argument("--checkpoint", required=True)
+    bench.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint")
     return p
 
 
@@ -121,7 +122,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             df.show(20, truncate=False)
     elif args.job == "benchmark":
         store = ResultStore(spark, args.store, args.seed)
-        job = StreamTotalsJob(spark, _topic(args), store, args.checkpoint)
+        job = StreamTotalsJob(spark, _topic(args), store, args.checkpoint, state_partitions=args.state_partitions)
         row = run_benchmark(job, read_sales(spark, args.input, args.format), store).first()
         print(f"streaming {row['streaming_time']:.2f} s, batch {row['batch_time']:.2f} s, "
               f"difference {row['difference']:.2f} s")

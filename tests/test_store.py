@@ -97,3 +97,14 @@ def test_scale_settings():
     large = scale_settings(expected_keys=2_000_000_000, executor_cores=8)
     assert large["spark.sql.shuffle.partitions"] == "2000"
     assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+
+
+def test_run_log_entry_point_times_and_appends(spark, sf0001):
+    from salescope import runs
+
+    stored = spark.read.parquet(f"{sf0001}/performance_metrics.parquet")
+    log = runs.append_run_metric(spark, sf0001)
+    assert log.count() == stored.count() + 1
+    newest = log.orderBy(F.desc("id")).first()
+    assert newest["id"] == stored.agg(F.max("id")).first()[0] + 1
+    assert newest["processing_type"] == "batch" and newest["execution_time"] > 0
