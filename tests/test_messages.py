@@ -68,3 +68,18 @@ def test_encoded_fields(spark):
     assert text == (
         '{"Order ID":"SO-1","line_no":1,"SKU":"007","Qty":2,"Amount":null,"B2B":true,"Category":null}'
     )
+
+
+def test_published_export_checks_equal_on_every_key(spark, odd, tmp_path):
+    from salescope.operators.reconcile import totals_check, totals_drift
+    from salescope.operators.totals import four_totals, grouped_totals, long_totals
+    from salescope.sinks.messages import publish_messages
+    from salescope.sources.messages import Topic, read_topic_batch
+
+    lines = spark.read.parquet(f"{odd}/order_lines.parquet")
+    topic = Topic(folder=str(tmp_path / "topic"))
+    assert publish_messages(lines, topic) == lines.count()
+    parsed = canonical_sales(parse_messages(read_topic_batch(spark, topic), keep_position=False))
+    check = totals_check(four_totals(canonical_sales(lines)), long_totals(grouped_totals(parsed)))
+    drift = {r["result"]: (r["only_batch"], r["only_stream"], r["differing"]) for r in totals_drift(check).collect()}
+    assert drift == {r: (0, 0, 0) for r in ["qty_by_sku", "revenue_by_sku", "sales_by_category", "orders_by_state"]}
