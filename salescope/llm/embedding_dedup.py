@@ -164,31 +164,27 @@ def _links(
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block", rows=1):
-            blocks = table.column("block").to_numpy()
-            edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
-            for low, high in zip(edges, edges[1:]):
-                part = table.slice(low, high - low)
-                first, copies = part.column("first").to_numpy(), part.column("copies").to_numpy()
-                mine = part.column("own").to_numpy()
-                units = unit_rows(part.column("packed"), width)
-                mine, theirs = np.flatnonzero(mine), np.flatnonzero(~mine)
-                labels, links = np.arange(len(units)), np.zeros(len(mine), np.int64)
-                for at in range(0, len(mine), 512):
-                    near = units[mine[at : at + 512]] @ units[theirs].T >= similarity
-                    # A vector always meets itself, whatever rounding says.
-                    near |= first[mine[at : at + 512], None] == first[theirs]
-                    links[at : at + 512] = near @ copies[theirs]
-                    left, right = np.nonzero(near)
-                    labels = merge_labels(labels, mine[at + left], theirs[right])
-                tied = np.flatnonzero(first != first[labels])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([first[mine], first[tied]])),
-                        pa.array(np.concatenate([links, np.zeros(len(tied), np.int64)])),
-                        pa.array([None] * len(mine) + first[labels[tied]].tolist(), pa.int64()),
-                    ],
-                    names=["first", "links", "other"],
-                )
+        for block in whole_groups(batches, "block"):
+            first, copies = block.column("first").to_numpy(), block.column("copies").to_numpy()
+            own = block.column("own").to_numpy()
+            mine, theirs = np.flatnonzero(own), np.flatnonzero(~own)
+            units = unit_rows(block.column("packed"), width)
+            labels, links = np.arange(len(units)), np.zeros(len(mine), np.int64)
+            for at in range(0, len(mine), 512):
+                near = units[mine[at : at + 512]] @ units[theirs].T >= similarity
+                # A vector always meets itself, whatever rounding says.
+                near |= first[mine[at : at + 512], None] == first[theirs]
+                links[at : at + 512] = near @ copies[theirs]
+                left, right = np.nonzero(near)
+                labels = merge_labels(labels, mine[at + left], theirs[right])
+            tied = np.flatnonzero(first != first[labels])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([first[mine], first[tied]])),
+                    pa.array(np.concatenate([links, np.zeros(len(tied), np.int64)])),
+                    pa.array([None] * len(mine) + first[labels[tied]].tolist(), pa.int64()),
+                ],
+                names=["first", "links", "other"],
+            )
 
     return stored(work.mapInArrow(compare, "first long, links long, other long"), "vectors")

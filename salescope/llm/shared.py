@@ -27,33 +27,24 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, rows: int = 50_000
-) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` into tables that never split a key.
 
-    Each table holds at least ``rows`` rows (but for the last), so memory is
-    bounded by ``rows`` plus one group.
+    Each table but the last ends with the key that brings it to ``rows`` rows,
+    so memory is bounded by a batch and one group.
     """
     waiting: list[pa.RecordBatch] = []
-    held = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        waiting.append(batch)
-        held += batch.num_rows
-        if held < rows:
-            continue
-        table = pa.Table.from_batches(waiting).combine_chunks()
+        table = pa.Table.from_batches([*waiting, batch]).combine_chunks()
         keys = table.column(key).to_numpy()
-        changes = np.flatnonzero(keys[1:] != keys[:-1])
-        if len(changes):
-            cut = int(changes[-1]) + 1
-            yield table.slice(0, cut)
-            waiting = table.slice(cut).to_batches()
-            held = table.num_rows - cut
-        else:
-            waiting = table.to_batches()
+        ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        at = 0
+        while (end := np.searchsorted(ends, at + rows)) < len(ends):
+            yield table.slice(at, int(ends[end]) - at).combine_chunks()
+            at = int(ends[end])
+        waiting = table.slice(at).to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks()
 

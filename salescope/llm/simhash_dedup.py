@@ -146,7 +146,7 @@ def near_duplicates(
     pivots = np.random.default_rng(64).integers(0, 2**64, n_pivots, np.uint64, endpoint=False)
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell"):
+        for table in whole_groups(batches, "cell", 10_000):
             first = table.column("first").to_numpy()
             bits = table.column("fingerprint").to_numpy().view(np.uint64)
             labels = np.arange(len(first))

@@ -80,7 +80,8 @@ def _first_of_each(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -
 def suffix_order(line: np.ndarray, region: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffix array of regions that end in a 0 each; ends compare by their order.
 
-    Prefix doubling from eight bytes on. ``left[i]`` is the number of bytes
+    Prefix ranks of eight bytes are joined into ranks of longer prefixes until
+    all differ. ``left[i]`` is the number of bytes
     before the end of the region that ``i`` lies in.
     """
     size, regions = len(line), int(region[-1]) + 1
@@ -89,20 +90,22 @@ def suffix_order(line: np.ndarray, region: np.ndarray, left: np.ndarray) -> np.n
     for step in range(8):
         value = value << np.uint64(8) | np.where(left >= step, padded[step : step + size], 0)
     rank, depth = np.unique(value, return_inverse=True)[1].astype(np.int64), 8
-    second = np.where(left < depth, region, 0)
+    bits = (regions + size).bit_length()
+    joined = max(2, 63 // bits)  # ranks that fit one key
     while True:
-        inside = np.flatnonzero(left >= depth)
-        second[inside] = regions + rank[inside + depth]
-        over = np.flatnonzero(left < depth)
-        second[over] = region[over]
-        pair = rank * (regions + size + 1) + second
-        order = np.argsort(pair)
-        fresh = np.concatenate([[0], np.cumsum(pair[order][1:] != pair[order][:-1])])
-        rank = np.empty(size, np.int64)
-        rank[order] = fresh
+        key = rank
+        for step in range(depth, joined * depth, depth):
+            inside = left >= step
+            next_rank = np.where(inside, regions + rank[np.where(inside, np.arange(size) + step, 0)], region)
+            key = key << bits | next_rank
+        order = np.argsort(key)
+        ordered = key[order]
+        fresh = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         if fresh[-1] == size - 1:
             return order
-        depth *= 2
+        rank = np.empty(size, np.int64)
+        rank[order] = fresh
+        depth *= joined
 
 
 def long_prefixes(line: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -153,18 +156,18 @@ def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.nd
 _STRETCH = "anchor long, content long, doc_id long, start long, starts int, at int, repeated boolean"
 
 
-def _table(columns: list[np.ndarray], repeated: np.ndarray | bool) -> pa.RecordBatch:
+def _table(columns: list[np.ndarray], repeated: bool) -> pa.RecordBatch:
     size = len(columns[0])
     kinds = [np.int64] * 4 + [np.int32] * 2
     return pa.RecordBatch.from_arrays(
         [*(pa.array(column.astype(kind, copy=False)) for column, kind in zip(columns, kinds)),
-         pa.array(np.broadcast_to(repeated, size).copy())],
+         pa.array(np.full(size, repeated))],
         names=["anchor", "content", "doc_id", "start", "starts", "at", "repeated"],
     )
 
 
-def _sift(columns: list[np.ndarray], last: bool) -> pa.RecordBatch:
-    """Mark stretches whose bytes also stand earlier as repeated.
+def _sift(columns: list[np.ndarray], last: bool) -> list[pa.RecordBatch]:
+    """Mark stretches whose bytes also stand earlier as repeated, neighbouring ones as one.
 
     ``last`` tells that all stretches of an anchor are here. Then first
     stretches without another content under their anchor are unique and go.
@@ -180,7 +183,17 @@ def _sift(columns: list[np.ndarray], last: bool) -> pa.RecordBatch:
         heads = np.flatnonzero(first)
         _, where, contents = np.unique(anchor[heads], return_inverse=True, return_counts=True)
         kept[heads[contents[where] == 1]] = False
-    return _table([column[kept] for column in columns], repeated[kept])
+    kept &= ~repeated
+    doc, start, starts = doc[repeated], start[repeated], columns[4][repeated]
+    place = np.lexsort([start, doc])
+    doc, start, starts = doc[place], start[place], starts[place]
+    breaks = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != (start + starts)[:-1])][: len(doc)])
+    runs = np.add.reduceat(starts, breaks) if len(breaks) else starts
+    nothing = np.zeros(len(breaks), np.int64)
+    return pa.Table.from_batches([
+        _table([column[kept] for column in columns], False),
+        _table([nothing, nothing, doc[breaks], start[breaks], runs, nothing], True),
+    ]).combine_chunks().to_batches()
 
 
 def _find_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -211,7 +224,7 @@ def _find_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
             if pieces:
                 flush()
             if found:
-                yield _sift([np.concatenate(column) for column in zip(*found)], last=False)
+                yield from _sift([np.concatenate(column) for column in zip(*found)], last=False)
 
     return texts.mapInArrow(find, _STRETCH)
 
@@ -261,7 +274,7 @@ def _narrow(regions: DataFrame, length: int, group_rows: int) -> tuple[DataFrame
 
 
 def repeated_passages(
-    docs: DataFrame, length: int = 100, gram: int = 32, group_rows: int = 20_000, batch_rows: int = 20_000
+    docs: DataFrame, length: int = 100, gram: int = 32, group_rows: int = 10_000, batch_rows: int = 500
 ) -> DataFrame:
     """Where strings of ``length`` bytes start that also start earlier, as ``doc_id, start, starts``.
 
@@ -285,10 +298,12 @@ def repeated_passages(
             yield batch.filter(pa.array(repeated))
             open_parts.append([batch.column(i).to_numpy()[~repeated] for i in range(6)])
         if open_parts:
-            yield _sift([np.concatenate(column) for column in zip(*open_parts)], last=True)
+            yield from _sift([np.concatenate(column) for column in zip(*open_parts)], last=True)
 
     sifted = stored(
-        _find_stretches(texts, length, gram).repartition("anchor").mapInArrow(sift, _STRETCH)
+        _find_stretches(texts, length, gram)
+        .repartition(F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")))
+        .mapInArrow(sift, _STRETCH)
         .select("anchor", "doc_id", "start", "starts", "at", "repeated"),
         "passages",
     )
