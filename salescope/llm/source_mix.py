@@ -174,7 +174,7 @@ def mix_sources(
         .select("source_no", "block", "tag", "doc_id", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
     )
 
-    counts = np.array(list(draw_shards(slots, shard_slots, seed)), np.int64).reshape(-1, len(found))
+    counts = np.array(list(draw_shards(slots, shard_slots, seed)), np.int64).reshape(-1, max(1, len(found)))
     shard, source_no = np.nonzero(counts)
     given = (np.cumsum(counts, axis=0) - counts)[shard, source_no]
     drawn = spark.createDataFrame(
@@ -200,7 +200,8 @@ def mix_sources(
             )
 
     placed = ranked.mapInArrow(place, "shard long, source_no int, slot long, block long")
-    pieces = placed.join(parts, ["source_no", "block"]).select(
+    # Slots are made by an explode that Spark's size estimate doesn't see, so a broadcast is ruled out.
+    pieces = placed.join(parts.hint("merge"), ["source_no", "block"]).select(
         "shard", "source_no", "slot", "tag", "doc_id", "first_word", "n_words"
     )
     return SourceMix(documents, pieces)
