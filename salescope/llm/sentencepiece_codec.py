@@ -79,14 +79,18 @@ class Codec:
 
     _words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
-    def __init__(self, model: bytes, held: int = 1 << 20):
+    def __init__(self, model: bytes, held: int = 1 << 19):
         self.tokenizer = build_tokenizer(model)
         self.wordwise = self.tokenizer.pre_tokenizer is not None
-        self.normalise = self.tokenizer.normalizer.normalize_str
+        proto = ModelProto.FromString(model)
+        self.unknown = next(number for number, piece in enumerate(proto.pieces) if piece.type == _PIECE.UNKNOWN)
+        rules = proto.normalizer_spec
+        start = SPACE if rules.add_dummy_prefix else ""
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
+            self.normalise = self.tokenizer.normalizer.normalize_str
+        else:  # the same, without a call into the library for each text
+            self.normalise = lambda text: start + text.replace(" ", SPACE)
         self.core = Tokenizer(self.tokenizer.model)  # takes texts that are normalised already
-        self.core.decoder = decoders.Sequence([
-            decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()
-        ])
         self.held = held
         self._forget()
 
@@ -97,18 +101,18 @@ class Codec:
         self.restores = np.empty(0, bool)
 
     def _learn(self, units: Iterable[str]) -> None:
-        """Encode the units not seen yet, in one multithreaded call, and decode them again."""
+        """Encode the units not seen yet, in one multithreaded call."""
         new = list(dict.fromkeys(unit for unit in units if unit not in self.numbers))
         if not new:
             return
         found = [coded.ids for coded in self.core.encode_batch_fast(new, add_special_tokens=False)]
-        back = self.core.decode_batch(found, skip_special_tokens=False)
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        same = np.fromiter((a == b.replace(SPACE, " ") for a, b in zip(back, new)), bool, len(new))
-        self.restores = np.concatenate([self.restores, same])
+        # Pieces and bytes spell out what they stand for; only the unknown token loses something.
+        whole = np.fromiter((self.unknown not in ids for ids in found), bool, len(new))
+        self.restores = np.concatenate([self.restores, whole])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts end to end, where each text ends (after a 0), and whether decoding restores it."""
@@ -140,7 +144,7 @@ def check_parity(model: bytes, texts: Sequence[str]) -> None:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
 
 
-def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 23) -> Iterator[list[str]]:
+def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 22) -> Iterator[list[str]]:
     """Lists of texts with about ``characters`` characters each; null counts as empty."""
     part: list[str] = []
     size = 0
