@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,16 +44,24 @@ def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:size]}-" for size in STEMS if len(word) > size)]
 
 
-def induce_terms(counts: Sequence[Counter], toxic: np.ndarray, most: int, support: int = 3) -> list[str]:
+def induce_terms(texts: Sequence[str], toxic: np.ndarray, most: int, support: int = 3) -> list[str]:
     """Words and stems that labelled toxic texts hold far more often than others, strongest first."""
-    seen = (Counter(), Counter())
-    for words, label in zip(counts, toxic):
-        seen[int(label)].update({term for word in words for term in _terms(word)})
+
+    def texts_with_term(label: int, wanted: Container[str] | None = None) -> Counter:
+        seen: Counter = Counter()
+        for text, own in zip(texts, toxic):
+            if own == label:
+                terms = {term for word in set(_WORD.findall(text.lower())) for term in _terms(word)}
+                seen.update(terms if wanted is None else (term for term in terms if term in wanted))
+        return seen
+
+    hits = {term: count for term, count in texts_with_term(1).items() if count >= support}
+    others = texts_with_term(0, hits)
     n_clean, n_toxic = max(1, int((toxic == 0).sum())), max(1, int((toxic == 1).sum()))
     strength = {
-        term: np.log((hits + 0.1) / n_toxic) - np.log((seen[0][term] + 1) / n_clean) + 0.5 * np.log(hits)
-        for term, hits in seen[1].items()
-        if hits >= support and hits / n_toxic > 3 * seen[0][term] / n_clean
+        term: np.log((count + 0.1) / n_toxic) - np.log((others[term] + 1) / n_clean) + 0.5 * np.log(count)
+        for term, count in hits.items()
+        if count / n_toxic > 3 * others[term] / n_clean
     }
     return sorted(strength, key=lambda term: (-strength[term], term))[:most]
 
@@ -124,20 +132,21 @@ def train(
     probabilities. Without labelled texts every text scores 0.5 at most.
     """
     toxic = np.array(labels, np.int64)
-    counts = [Counter(_WORD.findall(text.lower())) for text in texts]
-    terms = induce_terms(counts, toxic, most_terms) if len(toxic) else []
+    terms = induce_terms(texts, toxic, most_terms) if len(toxic) else []
     model = ToxicityModel({term: i for i, term in enumerate(terms)}, np.zeros(len(terms) + len(_LEXICONS) + len(_SHAPES)), 0.0)
     if not len(toxic) or toxic.min() == toxic.max():
         model.bias = -5.0 if len(toxic) and not toxic.any() else 0.0
         return model
-    found = np.array([model.features(text) for text in texts])
+    found = np.empty((len(texts), len(model.weights)), np.float32)
+    for row, text in zip(found, texts):
+        row[:] = model.features(text)
     strongest = np.r_[: min(voters, len(terms)), len(terms) : found.shape[1]]
     belief = label_model(found[:, strongest] > 0, toxic)
     weights, bias = model.weights, np.log(belief.mean() / (1 - belief.mean()))
     speed = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):  # Adam on the cross-entropy, with a small penalty
-        error = _sigmoid(found @ weights + bias) - belief
-        slope = np.append(found.T @ error / len(error) + 2e-5 * weights, error.mean())
+        error = _sigmoid(found @ weights.astype(np.float32) + bias) - belief
+        slope = np.append(found.T @ error.astype(np.float32) / len(error) + 2e-5 * weights, error.mean())
         speed = 0.9 * speed[0] + 0.1 * slope, 0.99 * speed[1] + 0.01 * slope**2
         move = 0.05 * (speed[0] / (1 - 0.9**step)) / (np.sqrt(speed[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
@@ -151,7 +160,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000
+    docs: DataFrame, labels: DataFrame, most_toxic: int = 1500, most_clean: int = 3000
 ) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out.
 
