@@ -1,41 +1 @@
 """Column expressions shared by batch and streaming code."""
-
-from salescope.functions.json import (
-    EXPORT_HEADERS,
-    SALES_FIELDS,
-    encode_sales_json,
-    parse_sales_payload,
-    text_schema,
-    typed_sales_columns,
-)
-from salescope.functions.labels import runtime_label
-from salescope.functions.values import (
-    MONEY_SCALE,
-    cents,
-    finite,
-    json_text,
-    lenient_double,
-    lenient_int,
-    money_from_cents,
-    money_sum,
-    usable_amount,
-)
-
-__all__ = [
-    "EXPORT_HEADERS",
-    "MONEY_SCALE",
-    "SALES_FIELDS",
-    "cents",
-    "encode_sales_json",
-    "finite",
-    "json_text",
-    "lenient_double",
-    "lenient_int",
-    "money_from_cents",
-    "money_sum",
-    "parse_sales_payload",
-    "runtime_label",
-    "text_schema",
-    "typed_sales_columns",
-    "usable_amount",
-]

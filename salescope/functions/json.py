@@ -46,11 +46,17 @@ def parse_sales_payload(payload: Column, schema: T.StructType | None = None) ->
     """Parse message text into a struct of the sales fields, all read as text.
 
     Field names match exactly, case included. A payload that is not a
-    complete JSON object gives a struct whose fields are all NULL. Only the
+    complete JSON object, or more than one, gives NULL. Only the
     fields in ``schema`` are materialised, so a narrow schema keeps parsing
     cheap.
     """
-    return F.from_json(payload.cast("string"), schema or text_schema(SALES_FIELDS))
+    # A second element shows that the payload is one whole object and nothing more.
+    pair = F.from_json(
+        F.concat(F.lit("["), payload.cast("string"), F.lit(",{}]")),
+        T.ArrayType(schema or text_schema(SALES_FIELDS)),
+        {"allowSingleQuotes": "false"},
+    )
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
 
 
 def typed_sales_columns(record: Column) -> list[Column]:

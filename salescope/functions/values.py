@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed exactly, as whole minor units (cents), and converted to a
-# double once per group. A sum of doubles depends on the order in which rows
-# arrive; a sum of integers does not, so totals agree across partitionings,
-# micro-batch boundaries and restarts. Two decimals fit the currency data.
-MONEY_SCALE = 2
-_MONEY_FACTOR = 10**MONEY_SCALE
+# Amounts are summed as decimals, so a total doesn't depend on the order in
+# which rows arrive and agrees across partitionings, micro-batches and
+# restarts. Twelve digits before and six behind the point fit a fast decimal.
+_MONEY = "decimal(18,6)"
+
+# Numbers as text: no hexadecimals and no type suffixes, which a cast accepts.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Text that a JSON parser hands back for a bare NaN or an overflowing number
 # read into a string field: the token keeps its quote marks.
@@ -27,16 +28,15 @@ def finite(col: Column) -> Column:
     return F.when(~F.isnan(col) & (F.abs(col) != float("inf")), col)
 
 
-def usable_amount(col: Column | str) -> Column:
-    """An amount that counts toward revenue: neither NULL nor NaN nor infinite."""
-    c = F.col(col) if isinstance(col, str) else col
-    return finite(c.cast("double"))
+def without_nan(col: Column) -> Column:
+    """The double value, with NaN as NULL."""
+    return F.when(~F.isnan(col), col)
 
 
 def lenient_double(col: Column | str) -> Column:
     """Number or numeric text as a double; anything else, NaN and infinity give NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return finite(c.try_cast("double"))
+    return finite(F.when(c.cast("string").rlike(_NUMBER), c.try_cast("double")))
 
 
 def lenient_int(col: Column | str) -> Column:
@@ -53,17 +53,16 @@ def json_text(col: Column | str) -> Column:
     return F.when(~c.isin(*_NON_FINITE_TOKENS), c)
 
 
-def cents(col: Column | str) -> Column:
-    """Usable amount as a whole number of minor units (NULL when not usable)."""
-    return F.round(usable_amount(col) * _MONEY_FACTOR).cast("long")
-
-
-def money_from_cents(col: Column | str) -> Column:
-    """Convert summed minor units back to a double, correctly rounded."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double") / float(_MONEY_FACTOR)
-
-
 def money_sum(col: Column | str) -> Column:
-    """Exact, order-independent revenue total as a double; NULL if no usable amount."""
-    return money_from_cents(F.sum(cents(col)))
+    """Sum of all amounts that are neither NULL nor NaN, as a double; NULL if there is none.
+
+    Amounts that a decimal holds exactly are summed as decimals. The rest, that
+    is very large ones, those with more than six decimals and infinity, are
+    summed as doubles.
+    """
+    amount = without_nan((F.col(col) if isinstance(col, str) else col).cast("double"))
+    exact = amount.try_cast(_MONEY)
+    fits = exact.cast("double") == amount
+    decimals = F.sum(F.when(fits, exact)).cast("double")
+    others = F.sum(F.when(~F.coalesce(fits, F.lit(False)), amount))
+    return F.coalesce(decimals + others, decimals, others)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.values import finite, lenient_double, lenient_int
+from salescope.functions.values import lenient_double, lenient_int, without_nan
 
 # Accepted column names for each canonical column, in order of preference.
 COLUMN_ALIASES = {
@@ -80,7 +80,7 @@ def canonical_sales(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> Da
         if name == "qty":
             col = col if isinstance(types[source], T.IntegerType) else lenient_int(col)
         elif name == "amount":
-            col = finite(col) if isinstance(types[source], T.DoubleType) else lenient_double(col)
+            col = without_nan(col) if isinstance(types[source], T.DoubleType) else lenient_double(col)
         else:
             col = col.cast("string")
         out.append(col.alias(name))

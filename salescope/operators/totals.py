@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.values import cents, money_from_cents
+from salescope.functions.values import money_sum
 
 # Result names of the four totals, with the key column and measure of each.
 RESULTS = {
@@ -55,14 +55,14 @@ def qty_totals(sales: DataFrame) -> DataFrame:
 def revenue_totals(sales: DataFrame) -> DataFrame:
     """Revenue per SKU: the exact sum of usable amounts (amount is the line total)."""
     return sales.groupBy("sku").agg(
-        money_from_cents(F.sum(cents("amount"))).alias("total_revenue")
+        money_sum("amount").alias("total_revenue")
     )
 
 
 def category_totals(sales: DataFrame) -> DataFrame:
     """Revenue per category, exact, NULL if the category has no usable amount."""
     return sales.groupBy("category").agg(
-        money_from_cents(F.sum(cents("amount"))).alias("total_sales")
+        money_sum("amount").alias("total_sales")
     )
 
 
@@ -114,8 +114,7 @@ def grouped_totals(sales: DataFrame) -> DataFrame:
 
     One row per SKU, per category, per shipping state, plus one grand-total
     row, each tagged by ``gid`` (the grouping id). The measures are
-    ``qty`` (sum of qty), ``cents`` (exact sum of usable amounts in minor
-    units) and ``rows`` (row count). A real NULL key is told apart from a
+    ``qty`` (sum of qty), ``revenue`` (sum of usable amounts) and ``rows`` (row count). A real NULL key is told apart from a
     rolled-up column by ``gid``. Works on batch and streaming frames alike.
     """
     return sales.groupingSets(
@@ -126,7 +125,7 @@ def grouped_totals(sales: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("gid"),
         F.sum("qty").alias("qty"),
-        F.sum(cents("amount")).alias("cents"),
+        money_sum("amount").alias("revenue"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -147,7 +146,7 @@ def long_totals(grouped: DataFrame) -> DataFrame:
     to its output rows in place.
     """
     gid = F.col("gid")
-    revenue = money_from_cents(F.col("cents"))
+    revenue = F.col("revenue")
     entries = (
         F.when(
             gid == _GID_SKU,
@@ -173,17 +172,16 @@ def four_totals(sales: DataFrame) -> DataFrame:
     One aggregate per key column: units and revenue per SKU share one, then
     revenue per category and rows per state. Each reads only its columns. On
     a batch this beats one grouping-sets aggregate, which expands every row
-    four ways and hashes four-column keys (measured 8.6 s against 13.7 s on
-    55 million rows). Where producing the rows costs more than aggregating
+    four ways and hashes four-column keys. Where producing the rows costs more than aggregating
     them, as for parsed messages, use :func:`grouped_totals` instead, which
-    reads its input once (7.8 s against 15 s on 4.9 million messages).
+    reads its input once.
     """
-    by_sku = sales.groupBy("sku").agg(F.sum("qty").alias("qty"), F.sum(cents("amount")).alias("cents"))
+    by_sku = sales.groupBy("sku").agg(F.sum("qty").alias("qty"), money_sum("amount").alias("revenue"))
     sku_rows = by_sku.select(
         F.inline(
             F.array(
                 _entry("qty_by_sku", F.col("sku"), F.col("qty")),
-                _entry("revenue_by_sku", F.col("sku"), money_from_cents(F.col("cents"))),
+                _entry("revenue_by_sku", F.col("sku"), F.col("revenue")),
             )
         )
     )

@@ -16,7 +16,7 @@ Guarantees:
   merged into the tables. A failed write fails the micro-batch, which is
   then not committed and runs again on restart; since totals are running
   totals, re-applying a micro-batch leaves the same tables.
-* Sums are exact (whole minor units), so the final totals do not depend on
+* Sums are exact (decimals), so the final totals do not depend on
   where micro-batches begin or end.
 
 There is no event time here and a total covers the whole history, so no
