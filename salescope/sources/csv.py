@@ -25,6 +25,7 @@ def _reader(spark: SparkSession, multi_line: bool):
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
@@ -39,6 +40,9 @@ def read_csv_rows(
 ) -> DataFrame:
     """All columns of the exports as text, named as in the header.
 
+    All files must have the same columns in the same order; a file that
+    differs fails the read with its name.
+
     ``multi_line`` must stay on when quoted fields may contain line breaks;
     each file is then read by one task, so large exports should be split
     into many files. With ``multi_line=False`` Spark splits large files.

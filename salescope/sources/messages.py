@@ -73,7 +73,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
         if topic.max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", topic.max_per_trigger)
         return _from_kafka(reader.options(**topic.options).load())
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    # By default files a week older than the newest are skipped without an error.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
     if topic.file_glob:
         reader = reader.option("pathGlobFilter", topic.file_glob)
     if topic.max_per_trigger:
