@@ -8,7 +8,7 @@ which explains part of any gap between streaming and batch totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,45 @@ SELECT (SELECT COUNT(*) FROM order_messages) AS messages,
        (SELECT COUNT(*) FROM p) AS distinct_payloads,
        COALESCE((SELECT SUM(copies - 1) FROM p), 0)::BIGINT AS redelivered
 """
+
+
+def late_messages(messages: DataFrame, block: int = 10_000) -> DataFrame:
+    """Messages created before the latest create time already seen in their topic partition.
+
+    Messages are seen by offset. ``held_back_us`` says how many microseconds a
+    message lies behind, which is what a watermark has to allow for. A topic has
+    few partitions, so the latest time is taken for each block of ``block``
+    offsets first and carried over the blocks; only the messages of a block are
+    then compared with each other in one task.
+    """
+    rows = messages.select(
+        "msg_partition", "msg_offset", "published_at", F.floor(F.col("msg_offset") / block).alias("block")
+    )
+    earlier = Window.partitionBy("msg_partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        rows.groupBy("msg_partition", "block").agg(F.max("published_at").alias("latest"))
+        .select("msg_partition", "block", F.max("latest").over(earlier).alias("before"))
+    )
+    inside = (
+        Window.partitionBy("msg_partition", "block").orderBy("msg_offset").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    seen = F.greatest("before", F.max("published_at").over(inside))
+    behind = F.unix_micros(F.col("latest_seen").cast("timestamp")) - F.unix_micros(F.col("published_at").cast("timestamp"))
+    return (
+        rows.join(blocks, ["msg_partition", "block"]).withColumn("latest_seen", seen)
+        .filter("published_at < latest_seen")
+        .select("msg_partition", "msg_offset", "published_at", "latest_seen", behind.alias("held_back_us"))
+    )
+
+
+LATE_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset, published_at, latest_seen,
+       epoch_us(latest_seen) - epoch_us(published_at) AS held_back_us
+FROM (
+  SELECT *, MAX(published_at) OVER (
+    PARTITION BY msg_partition ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS latest_seen
+  FROM order_messages
+)
+WHERE published_at < latest_seen
+"""

@@ -11,6 +11,7 @@ from salescope.operators.columns import canonical_sales
 from salescope.operators.reconcile import side_by_side
 from salescope.operators.runlog import avg_runtime_by_mode, runtime_labels
 from salescope.operators.totals import best_category, top_categories, top_states
+from salescope.sinks.store import ResultStore
 
 
 def build_report(
@@ -35,3 +36,9 @@ def build_report(
         "top_categories": top_categories(canonical, k),
         "top_states": top_states(canonical, k),
     }
+
+
+def store_report(store: ResultStore, report: dict[str, DataFrame]) -> DataFrame:
+    """Write every part of the report as table ``report_<part>``, in one commit; returns the comparison."""
+    store.replace_many({f"report_{part}": frame for part, frame in report.items()})
+    return store.read("report_comparison")

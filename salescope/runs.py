@@ -29,7 +29,7 @@ from salescope.operators.totals import (
 from salescope.plans.batch_job import run_batch_job
 from salescope.plans.benchmark import run_benchmark
 from salescope.plans.end_to_end import run_end_to_end
-from salescope.plans.report import build_report
+from salescope.plans.report import build_report, store_report
 from salescope.session import new_run_dir
 from salescope.sinks.messages import publish_messages
 from salescope.sinks.store import ResultStore
@@ -80,6 +80,11 @@ def _stream_job(spark: SparkSession, data_dir: str, label: str, seeded: bool) ->
     )
 
 
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages created before one already seen in their topic partition."""
+    return topic_quality.late_messages(read_table(spark, data_dir, "order_messages"))
+
+
 # -- totals over the sales export ----------------------------------------------
 
 
@@ -346,12 +351,13 @@ def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the export, stream it back in several micro-batches, return the totals."""
+    """Publish the export, stream it back in about four micro-batches, return the totals."""
     sales = read_table(spark, data_dir, "order_lines")
-    rows = sales.count()
     store = _store(spark, data_dir, "roundtrip", seeded=False)
-    topic = Topic(folder=f"{store.root}/_topic", max_per_trigger=1)
-    publish_messages(sales, topic, records_per_file=max(1, -(-rows // 4)))
+    topic = Topic(folder=f"{store.root}/_topic")
+    publish_messages(sales, topic)
+    files = read_topic_batch(spark, topic).agg(F.count_distinct(F.input_file_name())).first()[0]
+    topic.max_per_trigger = max(1, -(-files // 4))
     job = StreamTotalsJob(
         spark, topic, store, f"{store.root}/_checkpoint", state_partitions=_state_partitions(spark)
     )
@@ -360,7 +366,7 @@ def publish_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's main part: stored streaming versus batch top-ten SKU revenue."""
+    """Store all parts of the report; returns stored streaming versus batch top-ten SKU revenue."""
     s = _stored(spark, data_dir, ["streaming_top_revenue", "batch_top_revenue"])
     report = build_report(
         s["streaming_top_revenue"],
@@ -368,7 +374,7 @@ def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "performance_metrics"),
         read_table(spark, data_dir, "order_lines"),
     )
-    return report["comparison"]
+    return store_report(_store(spark, data_dir, "report", seeded=False), report)
 
 
 def benchmark_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,4 +394,4 @@ def end_to_end_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{store.root}/_checkpoint",
         state_partitions=_state_partitions(spark),
     )
-    return run.report["comparison"]
+    return store_report(store, run.report)

@@ -1,17 +1 @@
 """Where results and messages are written."""
-
-from salescope.sinks.messages import publish_messages
-from salescope.sinks.store import (
-    KNOWN_TABLES,
-    ResultStore,
-    append_run_metric,
-    ensure_result_tables,
-)
-
-__all__ = [
-    "KNOWN_TABLES",
-    "ResultStore",
-    "append_run_metric",
-    "ensure_result_tables",
-    "publish_messages",
-]

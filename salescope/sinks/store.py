@@ -56,8 +56,6 @@ class ResultStore:
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self._versions: dict[str, tuple[int, list[str]]] = {}
         self._log_cache: dict[str, tuple[int, list[str]]] | None = None
-        # Open the store, creating an empty version log if there is none yet.
-        spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(self._log_dir)
 
     # -- resolving versions -------------------------------------------------
 
@@ -67,7 +65,10 @@ class ResultStore:
 
     def _load_log(self) -> dict[str, tuple[int, list[str]]]:
         """Latest logged version of every table, from one aggregate over the log."""
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_dir)
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_dir)
+        except AnalysisException:  # nothing was committed yet
+            return {}
         latest = log.groupBy("table_name").agg(
             F.max("version").alias("version"), F.max_by("paths", "version").alias("paths")
         )
@@ -139,9 +140,17 @@ class ResultStore:
         """Make ``df`` the new contents of ``name``; returns the new version."""
         return self._commit(name, [self._write(name, df)])
 
+    def replace_many(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables and make all new versions visible at once."""
+        return self._commit_all({name: [self._write(name, df)] for name, df in tables.items()})
+
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add ``rows`` to ``name`` without rewriting it (cast to the table's columns)."""
-        current = self._current(name)
+        """Add ``rows`` to ``name`` without rewriting it (cast to the table's columns).
+
+        The version log is read again first, so rows that another open store
+        has added since stay in the table.
+        """
+        current = self._current(name, refresh=True)
         if current is None:
             return self.replace(name, rows)
         schema = self.read(name).schema
@@ -206,7 +215,7 @@ def append_run_metric(
     """
     spark = store.spark
     store.ensure("performance_metrics", KNOWN_TABLES["performance_metrics"])
-    last = store.read("performance_metrics").agg(F.max("id")).first()[0]
+    last = store.read("performance_metrics", refresh=True).agg(F.max("id")).first()[0]
     row = spark.createDataFrame(
         [((last or 0) + 1, processing_type, float(execution_time))],
         "id BIGINT, processing_type STRING, execution_time DOUBLE",
