@@ -356,7 +356,7 @@ def publish_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "roundtrip", seeded=False)
     topic = Topic(folder=f"{store.root}/_topic")
     publish_messages(sales, topic)
-    files = read_topic_batch(spark, topic).agg(F.count_distinct(F.input_file_name())).first()[0]
+    files = read_topic_batch(spark, topic).select(F.input_file_name()).distinct().count()
     topic.max_per_trigger = max(1, -(-files // 4))
     job = StreamTotalsJob(
         spark, topic, store, f"{store.root}/_checkpoint", state_partitions=_state_partitions(spark)
