@@ -101,11 +101,13 @@ class Codec:
         self.restores = np.empty(0, bool)
 
     def _learn(self, units: Iterable[str]) -> None:
-        """Encode the units not seen yet, in one multithreaded call."""
+        """Encode the units not seen yet, in multithreaded calls."""
         new = list(dict.fromkeys(unit for unit in units if unit not in self.numbers))
         if not new:
             return
-        found = [coded.ids for coded in self.core.encode_batch_fast(new, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(new), 16_384):  # the library's results are many times larger than the ids
+            found += [coded.ids for coded in self.core.encode_batch_fast(new[at : at + 16_384], add_special_tokens=False)]
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
@@ -144,7 +146,7 @@ def check_parity(model: bytes, texts: Sequence[str]) -> None:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
 
 
-def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 22) -> Iterator[list[str]]:
+def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[list[str]]:
     """Lists of texts with about ``characters`` characters each; null counts as empty."""
     part: list[str] = []
     size = 0

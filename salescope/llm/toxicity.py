@@ -100,18 +100,18 @@ class ToxicityModel:
     bias: float
 
     def __post_init__(self) -> None:
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def features(self, text: str) -> np.ndarray:
         """How often (as a logarithm) each term, lexicon and shape occurs in the whole text."""
         found = np.zeros(len(self.terms) + len(_LEXICONS) + len(_SHAPES))
-        if len(self._known) > 1_000_000:
+        if len(self._known) > 200_000:
             self._known.clear()
         for word, count in Counter(_WORD.findall(text.lower())).items():
             if (places := self._known.get(word)) is None:
                 places = [self.terms[term] for term in _terms(word) if term in self.terms]
                 places += [len(self.terms) + i for i, lexicon in enumerate(_LEXICONS) if word in lexicon]
-                self._known[word] = places
+                places = self._known[word] = tuple(places)
             for place in places:
                 found[place] += count
         for i, shape in enumerate(_SHAPES, len(self.terms) + len(_LEXICONS)):
