@@ -79,7 +79,7 @@ class Codec:
 
     _words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
-    def __init__(self, model: bytes, held: int = 1 << 19):
+    def __init__(self, model: bytes, held: int = 1 << 18):
         self.tokenizer = build_tokenizer(model)
         self.wordwise = self.tokenizer.pre_tokenizer is not None
         proto = ModelProto.FromString(model)
@@ -193,7 +193,7 @@ def encode_texts(
         codec = Codec(shared.value)
         for batch in batches:
             at = 0
-            for part in _texts_at_once(batch.column("text").to_pylist()):
+            for part in _texts_at_once(text.as_py() for text in batch.column("text")):
                 ids, ends, restored = codec.encode(part)
                 yield pa.RecordBatch.from_arrays(
                     [

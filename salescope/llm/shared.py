@@ -22,9 +22,9 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """UTF-8 bytes of each text; null counts as empty."""
-    return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+def text_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, copied one at a time; null counts as empty."""
+    return (value.as_py() or b"" for value in column.cast(pa.binary()))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:

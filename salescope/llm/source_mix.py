@@ -209,14 +209,15 @@ def mix_sources(
 
 def mixed_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-    length_column: str = "n_chars", **options,
+    length_column: str = "n_chars", batch_bytes: int = 1 << 22, **options,
 ) -> DataFrame:
     """The mix as rows of ``docs``: one row for each piece of a document that the mix takes.
 
     A row keeps the columns of its document; its text is the piece, white space
     included, and ``length_column``, where there is one, its number of
-    characters. Options are those of :func:`mix_sources`. Documents without
-    words are in no block and so not in the mix.
+    characters. Pieces leave a task in batches of about ``batch_bytes``. Other
+    options are those of :func:`mix_sources`. Documents without words are in no
+    block and so not in the mix.
     """
     mix = mix_sources(docs, id_column=id_column, text_column=text_column, source_column=source_column, **options)
     spans = mix.pieces.groupBy("tag").agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans"))
@@ -227,15 +228,23 @@ def mixed_documents(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, texts = [], []
+            kept, texts, held = [], [], 0
+
+            def pieces() -> pa.RecordBatch:
+                rows = batch.column("row").take(pa.array(kept, pa.int64()))
+                return pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.binary()).cast(pa.string())], names=["row", "text"])
+
             for number, (text, spans) in enumerate(zip(text_bytes(batch.column("text")), batch.column("spans").to_pylist())):
                 starts = [match.start() for match in word.finditer(text)] + [len(text)]
                 starts[0] = 0
                 for span in spans:
                     texts.append(text[starts[span["first_word"]] : starts[span["first_word"] + span["n_words"]]])
                     kept.append(number)
-            rows = batch.column("row").take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.binary()).cast(pa.string())], names=["row", "text"])
+                    held += len(texts[-1])
+                if held > batch_bytes:
+                    yield pieces()
+                    kept, texts, held = [], [], 0
+            yield pieces()
 
     joined = whole.join(spans.hint("shuffle_hash"), "tag").select("text", "spans", "row")
     pieces = joined.mapInArrow(cut, joined.select("row", "text").schema)

@@ -318,7 +318,7 @@ def repeated_passages(
             doc = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
             flat = lists.flatten()
             anchor, start, starts, at = (flat.field(i) for i in range(4))
-            texts = text_bytes(batch.column("text"))
+            texts = list(text_bytes(batch.column("text")))
             cut = [
                 texts[i][low : low + count + length - 1]
                 for i, low, count in zip(doc.tolist(), start.to_pylist(), starts.to_pylist())

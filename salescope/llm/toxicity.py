@@ -8,7 +8,7 @@ from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,9 +185,9 @@ def fit_toxicity(
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Score of every whole text from 0 to 1; null counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(value or "") for value in texts], dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(value.as_py() or "") for value in texts], pa.float64())
 
     return score(text)
 
