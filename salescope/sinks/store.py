@@ -5,9 +5,10 @@ new contents to a fresh folder and only then appends one row to the store's
 version log (``_versions``), naming the folders that make up the new
 version. Readers resolve the latest logged version, so they see either the
 old or the new table, never a partly written one, on HDFS and object stores
-alike. Appends add a folder to the version instead of rewriting the table.
+alike. Appends log only the folder they add, so rows that several writers
+append at the same moment are all kept.
 
-One writer per table is assumed, as for the jobs here. Tables that do not
+One writer at a time is assumed for replacing and upserting a table. Tables that do not
 exist yet in the store may be taken from a read-only seed folder holding
 ``<name>.parquet`` files, such as the tables an earlier run left behind.
 Old versions are kept; pruning them is left to the operator of the store.
@@ -43,6 +44,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("paths", T.ArrayType(T.StringType(), False), False),
         T.StructField("committed_at", T.TimestampNTZType(), True),
+        T.StructField("appended", T.BooleanType(), True),
     ]
 )
 
@@ -55,7 +57,7 @@ class ResultStore:
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self._versions: dict[str, tuple[int, list[str]]] = {}
-        self._log_cache: dict[str, tuple[int, list[str]]] | None = None
+        self._log_cache: dict[str, tuple[int, bool, list[str]]] | None = None
 
     # -- resolving versions -------------------------------------------------
 
@@ -63,40 +65,54 @@ class ResultStore:
     def _log_dir(self) -> str:
         return f"{self.root}/_versions"
 
-    def _load_log(self) -> dict[str, tuple[int, list[str]]]:
-        """Latest logged version of every table, from one aggregate over the log."""
+    def _load_log(self) -> dict[str, tuple[int, bool, list[str]]]:
+        """Every table's latest version, whether it was ever written whole, and its folders.
+
+        The folders are those of the last whole write and of all appends since,
+        including one that was logged under the same version at the same moment.
+        """
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_dir)
         except AnalysisException:  # nothing was committed yet
             return {}
+        appended, entry = F.coalesce("appended", F.lit(False)), F.struct("version", "paths")
         latest = log.groupBy("table_name").agg(
-            F.max("version").alias("version"), F.max_by("paths", "version").alias("paths")
+            F.max("version").alias("version"),
+            F.max(F.when(~appended, entry)).alias("whole"),
+            F.array_sort(F.collect_list(F.when(appended, entry))).alias("added"),
         )
-        return {r["table_name"]: (r["version"], list(r["paths"])) for r in latest.collect()}
-
-    def _logged(self, name: str) -> tuple[int, list[str]] | None:
+        found = {}
+        for row in latest.collect():
+            since, paths = (row.whole.version, list(row.whole.paths)) if row.whole else (0, [])
+            paths += [path for entry in row.added if entry.version >= since for path in entry.paths]
+            found[row.table_name] = (row.version, row.whole is not None, paths)
+        return found
+
+    def _logged(self, name: str) -> tuple[int, bool, list[str]] | None:
         if self._log_cache is None:
             self._log_cache = self._load_log()
         return self._log_cache.get(name)
 
-    def _seeded(self, name: str) -> tuple[int, list[str]] | None:
+    def _seeded(self, name: str) -> list[str]:
         if not self.seed_dir or name not in KNOWN_TABLES:
-            return None
+            return []
         path = f"{self.seed_dir}/{name}.parquet"
         try:
             self.spark.read.parquet(path).schema
         except AnalysisException:
-            return None
-        return (0, [path])
+            return []
+        return [path]
 
     def _current(self, name: str, refresh: bool = False) -> tuple[int, list[str]] | None:
         if refresh:
             self._log_cache = None
         if refresh or name not in self._versions:
-            found = self._logged(name) or self._seeded(name)
-            if found is None:
+            version, whole, paths = self._logged(name) or (0, False, [])
+            if not whole:
+                paths = self._seeded(name) + paths
+            if not paths:
                 return None
-            self._versions[name] = found
+            self._versions[name] = (version, paths)
         return self._versions[name]
 
     def exists(self, name: str) -> bool:
@@ -115,21 +131,19 @@ class ResultStore:
 
     # -- committing ---------------------------------------------------------
 
-    def _commit_all(self, new_paths: dict[str, list[str]]) -> dict[str, int]:
+    def _commit_all(self, new_paths: dict[str, list[str]], appended: bool = False) -> dict[str, int]:
         """Log new versions of several tables in one entry, so they appear together."""
         entries = []
         for name, paths in new_paths.items():
             current = self._current(name)
-            entries.append((name, (current[0] if current else 0) + 1, paths, None))
+            entries.append((name, (current[0] if current else 0) + 1, paths, None, appended))
         log = self.spark.createDataFrame(entries, _LOG_SCHEMA)
         log = log.withColumn("committed_at", F.localtimestamp())
         log.coalesce(1).write.mode("append").parquet(self._log_dir)
-        for name, version, paths, _ in entries:
-            self._versions[name] = (version, paths)
-        return {name: version for name, version, _, _ in entries}
-
-    def _commit(self, name: str, paths: list[str]) -> int:
-        return self._commit_all({name: paths})[name]
+        for name, version, paths, *_ in entries:
+            before = self._versions[name][1] if appended and name in self._versions else []
+            self._versions[name] = (version, before + paths)
+        return {name: version for name, version, *_ in entries}
 
     def _write(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -138,7 +152,7 @@ class ResultStore:
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Make ``df`` the new contents of ``name``; returns the new version."""
-        return self._commit(name, [self._write(name, df)])
+        return self.replace_many({name: df})[name]
 
     def replace_many(self, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Replace several tables and make all new versions visible at once."""
@@ -147,15 +161,12 @@ class ResultStore:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add ``rows`` to ``name`` without rewriting it (cast to the table's columns).
 
-        The version log is read again first, so rows that another open store
-        has added since stay in the table.
+        Rows that other open stores add before or meanwhile stay in the table.
         """
-        current = self._current(name, refresh=True)
-        if current is None:
-            return self.replace(name, rows)
-        schema = self.read(name).schema
-        aligned = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
-        return self._commit(name, current[1] + [self._write(name, aligned)])
+        if self._current(name, refresh=True):
+            schema = self.read(name).schema
+            rows = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+        return self._commit_all({name: [self._write(name, rows)]}, appended=True)[name]
 
     def upsert(self, name: str, updates: DataFrame, keys: list[str]) -> int:
         """Merge ``updates`` into ``name`` by ``keys`` (see ``merge_by_key``)."""

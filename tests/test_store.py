@@ -108,3 +108,19 @@ def test_run_log_entry_point_times_and_appends(spark, sf0001):
     newest = log.orderBy(F.desc("id")).first()
     assert newest["id"] == stored.agg(F.max("id")).first()[0] + 1
     assert newest["processing_type"] == "batch" and newest["execution_time"] > 0
+
+
+def test_appends_at_the_same_moment_are_all_kept(spark, scratch):
+    first, second = ResultStore(spark, scratch), ResultStore(spark, scratch)
+    first.replace("t", spark.createDataFrame([(0,)], "x int"))
+    write = second._write
+
+    def write_while_another_appends(name, rows):
+        first.append("t", spark.createDataFrame([(1,)], "x int"))
+        return write(name, rows)
+
+    second._write = write_while_another_appends
+    second.append("t", spark.createDataFrame([(2,)], "x int"))
+    assert sorted(row.x for row in first.read("t", refresh=True).collect()) == [0, 1, 2]
+    first.replace("t", spark.createDataFrame([(3,)], "x int"))
+    assert [row.x for row in ResultStore(spark, scratch).read("t").collect()] == [3]
