@@ -21,7 +21,7 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans.batch_job import read_sales, run_batch_job
 from salescope.plans.benchmark import run_benchmark
@@ -45,13 +45,24 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-per-trigger", type=int, help="files or offsets per micro-batch")
 
 
+def _add_format(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", default="csv", help="csv (default) or a Spark source such as parquet")
+    parser.add_argument(
+        "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
+    )
+
+
+def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_sales(spark, args.input, args.format, multi_line=not args.single_line)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="salescope", description=__doc__.splitlines()[0])
     jobs = p.add_subparsers(dest="job", required=True)
 
     batch = jobs.add_parser("batch", help="batch totals into a result store")
     batch.add_argument("--input", required=True, nargs="+", help="sales CSV exports or tables")
-    batch.add_argument("--format", default="csv", help="csv (default) or a Spark source such as parquet")
+    _add_format(batch)
     batch.add_argument("--store", required=True, help="result store folder")
     batch.add_argument("--seed", help="folder of <table>.parquet files holding earlier results")
     batch.add_argument("--timing", action="store_true", help="log the run time")
@@ -69,19 +80,19 @@ def parser() -> argparse.ArgumentParser:
 
     publish = jobs.add_parser("publish", help="publish sales rows as messages")
     publish.add_argument("--input", required=True, nargs="+")
-    publish.add_argument("--format", default="csv")
+    _add_format(publish)
     _add_topic(publish)
 
     report = jobs.add_parser("report", help="print the report of a result store")
     report.add_argument("--store", required=True)
     report.add_argument("--seed")
     report.add_argument("--input", required=True, nargs="+", help="sales rows for the category and state parts")
-    report.add_argument("--format", default="csv")
+    _add_format(report)
 
     bench = jobs.add_parser("benchmark", help="time a streaming and a batch run")
     _add_topic(bench)
     bench.add_argument("--input", required=True, nargs="+")
-    bench.add_argument("--format", default="csv")
+    _add_format(bench)
     bench.add_argument("--store", required=True)
     bench.add_argument("--seed")
     bench.add_argument("--checkpoint", required=True)
@@ -95,7 +106,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"salescope-{args.job}").getOrCreate()
     if args.job == "batch":
         store = ResultStore(spark, args.store, args.seed)
-        run = run_batch_job(read_sales(spark, args.input, args.format), store, timing=args.timing)
+        run = run_batch_job(_sales(spark, args), store, timing=args.timing)
         print(f"batch run: {run.record_count} rows in {run.seconds:.2f} s")
     elif args.job == "stream":
         store = ResultStore(spark, args.store, args.seed)
@@ -106,7 +117,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         seconds = job.run(timing=args.timing, trigger_interval=args.interval, time_limit=args.time_limit)
         print(f"streaming run: {job.record_count().first()[0]} messages in {seconds:.2f} s")
     elif args.job == "publish":
-        count = publish_messages(read_sales(spark, args.input, args.format), _topic(args))
+        count = publish_messages(_sales(spark, args), _topic(args))
         print(f"published {count} messages")
     elif args.job == "report":
         store = ResultStore(spark, args.store, args.seed)
@@ -115,7 +126,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             store.read("streaming_top_revenue"),
             store.read("batch_top_revenue"),
             store.read("performance_metrics"),
-            read_sales(spark, args.input, args.format),
+            _sales(spark, args),
         )
         for name, df in parts.items():
             print(f"== {name}")
@@ -123,7 +134,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.job == "benchmark":
         store = ResultStore(spark, args.store, args.seed)
         job = StreamTotalsJob(spark, _topic(args), store, args.checkpoint, state_partitions=args.state_partitions)
-        row = run_benchmark(job, read_sales(spark, args.input, args.format), store).first()
+        row = run_benchmark(job, _sales(spark, args), store).first()
         print(f"streaming {row['streaming_time']:.2f} s, batch {row['batch_time']:.2f} s, "
               f"difference {row['difference']:.2f} s")
     return 0

@@ -41,10 +41,12 @@ class BatchRun:
     seconds: float
 
 
-def read_sales(spark: SparkSession, location: str | list[str], fmt: str = "csv") -> DataFrame:
-    """Sales rows from CSV exports (the default) or from Parquet tables."""
+def read_sales(
+    spark: SparkSession, location: str | list[str], fmt: str = "csv", multi_line: bool = True
+) -> DataFrame:
+    """Sales rows from CSV exports (see ``read_sales_csv``) or from tables of another format."""
     if fmt == "csv":
-        return read_sales_csv(spark, location)
+        return read_sales_csv(spark, location, multi_line)
     return spark.read.format(fmt).load(location)
 
 

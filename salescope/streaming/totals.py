@@ -129,8 +129,6 @@ class StreamTotalsJob:
         coalesce stateful partitions, so a count far above the key count
         only adds per-partition work to every micro-batch.
         """
-        if self.rocksdb_state:
-            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         grouped = running_totals(read_topic_stream(self.spark, self.topic))
         writer = (
             grouped.writeStream.outputMode("update")
@@ -143,16 +141,21 @@ class StreamTotalsJob:
             writer = writer.trigger(availableNow=True)
         elif trigger_interval:
             writer = writer.trigger(processingTime=trigger_interval)
-        if not self.state_partitions:
-            return writer.start()
+        settings = {}
+        if self.rocksdb_state:
+            settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # The query runs on a copy of the session's settings taken at start,
-        # so the session's own value is restored right after.
-        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        # so the session's own values are restored right after.
+        previous = {name: self.spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                self.spark.conf.set(name, value)
             return writer.start()
         finally:
-            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+            for name, value in previous.items():
+                self.spark.conf.set(name, value)
 
     def drain(self) -> None:
         """Process every message the topic holds now, then stop."""

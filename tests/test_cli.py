@@ -19,7 +19,7 @@ def test_publish_stream_batch_report(spark, tmp_path, capsys):
     store, topic, checkpoint = str(tmp_path / "store"), str(tmp_path / "topic"), str(tmp_path / "ck")
     assert main(["publish", "--input", str(export), "--topic-folder", topic], spark) == 0
     assert main(["stream", "--topic-folder", topic, "--store", store, "--checkpoint", checkpoint, "--timing"], spark) == 0
-    assert main(["batch", "--input", str(export), "--store", store, "--timing"], spark) == 0
+    assert main(["batch", "--input", str(export), "--single-line", "--store", store, "--timing"], spark) == 0
     assert main(["report", "--store", store, "--input", str(export)], spark) == 0
     out = capsys.readouterr().out
     assert "published 3 messages" in out
