@@ -1,16 +1,23 @@
-"""Masked pseudo-likelihood of documents under a small network trained on the corpus itself."""
+"""Masked pseudo-likelihood of documents, from a small network and the word counts of the corpus itself.
+
+The network gives the probability of a word's code in its context, the counts
+that of the word among all words with its code. Their product is the
+probability of the word, so rare words never score like frequent ones.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import text_bytes
+from salescope.llm.shared import stored, text_bytes
 
 DIGIT = 32
 WORDS = DIGIT * DIGIT  # words share this many codes by their hash
@@ -23,9 +30,13 @@ SHAPES = {
 }
 
 
-def codes(text: bytes) -> np.ndarray:
-    """A code for each word of ``text``; words are lower-cased and parted by ASCII white space."""
-    words = text.lower().split()
+def split_words(text: bytes) -> list[bytes]:
+    """Lower-cased words of ``text``, parted by ASCII white space."""
+    return text.lower().split()
+
+
+def codes(words: Sequence[bytes]) -> np.ndarray:
+    """The code of each word."""
     return np.fromiter(map(crc32, words), np.int64, len(words)) % WORDS
 
 
@@ -51,9 +62,9 @@ def _log_softmax(values: np.ndarray) -> np.ndarray:
 
 
 class WindowNetwork:
-    """Predicts a word from the words on both sides, never from itself.
+    """Predicts a word's code from the words on both sides, never from itself.
 
-    A word's code has two digits. The first is predicted from the context, the
+    A code has two digits. The first is predicted from the context, the
     second from the context and the first, so the probabilities of all codes
     add up to 1 at the cost of two short softmaxes.
     """
@@ -145,7 +156,7 @@ def train_network(texts: DataFrame, passes: int = 1, slices: int = 16, fan: int
             network, seen, first = WindowNetwork(start.value), 0, 0
             for batch in batches:
                 for at in range(0, batch.num_rows, 512):
-                    lines = [codes(text) for text in text_bytes(batch.column("text").slice(at, 512))]
+                    lines = [codes(split_words(text)) for text in text_bytes(batch.column("text").slice(at, 512))]
                     first = first or sum(map(len, lines))
                     for context, word, _ in windows(lines):
                         network.learn(context, word)
@@ -167,31 +178,94 @@ def train_network(texts: DataFrame, passes: int = 1, slices: int = 16, fan: int
     return packed.astype(np.float32).tobytes()
 
 
+def _blocks(batches: Iterable[pa.RecordBatch], size: int = 1 << 23) -> Iterator[tuple[pa.Array, list[list[bytes]]]]:
+    """Ids and words of whole texts, in blocks of about ``size`` bytes."""
+    for batch in batches:
+        at, held, lines = 0, 0, []
+        for text in text_bytes(batch.column("text")):
+            lines.append(split_words(text))
+            held += len(text)
+            if held >= size:
+                yield batch.column("doc_id").slice(at, len(lines)), lines
+                at, held, lines = at + len(lines), 0, []
+        if lines:
+            yield batch.column("doc_id").slice(at), lines
+
+
+def _pack(places: np.ndarray) -> bytes:
+    """Bytes of small int32 numbers, all lowest bytes first, so that the zeros of the others compress well."""
+    return places.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
+def _word_shares(words: DataFrame) -> DataFrame:
+    """For each row of ``words``, the log of its word's share among all words with the same code."""
+    code = (F.crc32("word") % WORDS).alias("code")
+    coded = words.groupBy(code).agg(F.sum("n").alias("coded"))
+    seen = words.select("block", "place", code, F.sum("n").over(Window.partitionBy("word")).alias("seen"))
+    share = F.log(F.col("seen") / F.col("coded")).cast("float").alias("share")
+    return seen.join(F.broadcast(coded), "code").select(F.col("block").alias("listed_in"), "place", share)
+
+
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", passes: int = 1) -> DataFrame:
     """Score every whole text by how well each word follows from the words around it.
 
-    The network is trained on all of ``docs`` first. Returns ``doc_id, n_words,
-    log_likelihood`` (the sum of every word's conditional log-probability) and
-    ``per_word`` (its mean; higher is more usual), one row per row of ``docs``.
-    A null text or one without words has likelihood 0 and a null mean.
+    The network is trained on all of ``docs`` first, and all words of ``docs``
+    are counted. The counts stay a distributed table: each block of texts lists
+    its distinct words once, and their shares are sent back to the block.
+
+    Returns ``doc_id, n_words, log_likelihood`` (the sum of every word's
+    conditional log-probability) and ``per_word`` (its mean; higher is more
+    usual), one row per row of ``docs``. A null text or one without words has
+    likelihood 0 and a null mean.
     """
     texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     trained = docs.sparkSession.sparkContext.broadcast(train_network(texts, passes))
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(trained.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                lines = [codes(text) for text in text_bytes(batch.column("text").slice(at, 512))]
-                total = np.zeros(len(lines))
-                for context, word, number in windows(lines, 4096):
-                    total += np.bincount(number, network.log_probability(context, word), len(lines))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, 512), pa.array([len(line) for line in lines], pa.int64()), pa.array(total)],
-                    names=["doc_id", "n_words", "log_likelihood"],
-                )
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double").withColumn(
-        "per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    )
+        network, first = WindowNetwork(trained.value), TaskContext.get().partitionId() << 32
+        for block, (ids, lines) in enumerate(_blocks(batches), first):
+            lengths = np.array([len(line) for line in lines], np.int64)
+            coded = pa.array(chain.from_iterable(lines), pa.binary()).dictionary_encode()
+            counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            words, places = coded.dictionary.take(pa.array(order)), rank[coded.indices.to_numpy()]
+            ends = np.cumsum(lengths)[:-1]
+            total = np.zeros(len(lines))
+            for context, word, number in windows(np.split(codes(words.to_pylist())[places], ends), 4096):
+                total += np.bincount(number, network.log_probability(context, word), len(lines))
+            found = {
+                "doc_id": ids, "n_words": pa.array(lengths), "log_likelihood": pa.array(total),
+                "places": pa.array(map(_pack, np.split(places, ends)), pa.binary()),
+            }
+            listed = {
+                "place": pa.array(np.arange(len(words), dtype=np.int32)), "word": words,
+                "n": pa.array(counts[order]),
+            }
+            for here, other, rows in ((found, listed, len(lines)), (listed, found, len(words))):
+                columns = here | {name: pa.nulls(rows, column.type) for name, column in other.items()}
+                names = ["block", *found, *listed]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(rows, block)), *(columns[name] for name in names[1:])], names)
+
+    def add(found: pa.Table, shares: pa.Table) -> pa.Table:
+        share = np.zeros(shares.num_rows)
+        share[shares.column("place").to_numpy()] = shares.column("share").to_numpy()
+        more = [share[_unpack(places.as_py())].sum() for places in found.column("places")]
+        total = found.column("log_likelihood").to_numpy() + np.array(more)
+        return pa.table({"doc_id": found.column("doc_id"), "n_words": found.column("n_words"), "log_likelihood": total})
+
+    scored = stored(texts.mapInArrow(
+        score,
+        f"block long, doc_id {kind}, n_words long, log_likelihood double, places binary, place int, word binary, n long",
+    ), "word-scores")
+    found = scored.filter("places is not null").select("block", "doc_id", "n_words", "log_likelihood", "places")
+    shares = _word_shares(scored.filter("word is not null").select("block", "place", "word", "n"))
+    return found.groupBy("block").cogroup(shares.groupBy("listed_in")).applyInArrow(
+        add, f"doc_id {kind}, n_words long, log_likelihood double"
+    ).withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from salescope.llm.license_scan import evaluate, scan_licences
-from salescope.llm.lm_score import score_documents
+from salescope.llm.lm_score import codes, score_documents
 from salescope.llm.sentencepiece_codec import check_parity, decode_tokens, encode_texts
 from salescope.llm.source_mix import draw_shards, mix_sources, mixed_documents, permute, share_targets
 from salescope.llm.toxicity import held_out, score_toxicity
@@ -141,3 +141,12 @@ def test_likelihood_prefers_the_corpus_order(spark, odd_docs):
     odd = {row.doc_id: row for row in score_documents(odd_docs).collect()}
     assert odd[0].log_likelihood == 0 and odd[1].per_word is None and odd[4].n_words == len(re.findall(r"\S+", "x " * 60_000))
     assert score_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_rare_words_score_by_their_own_count(spark):
+    # Made-up words: the odd one has the same code as "the", but stands in the corpus once.
+    odd = next(word for word in (f"zq{i}" for i in range(100_000)) if codes([word.encode()]) == codes([b"the"]))
+    texts = ["we saw the cat"] * 199 + [f"we saw {odd} cat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {row.doc_id: row.log_likelihood for row in score_documents(docs).collect()}
+    assert len(found) == 200 and found[0] - found[199] == pytest.approx(np.log(199), abs=1e-4)
