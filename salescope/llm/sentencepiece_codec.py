@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 SPACE = "▁"
 _PIECE = ModelProto.SentencePiece
@@ -63,13 +63,24 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     if trainer.model_type == trainer.BPE and not any(SPACE in piece.piece.lstrip(SPACE) for piece in pieces):
         # No piece reaches over the start of a word, so merges never leave a word.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}+"), "merged_with_next")
-    tokenizer.decoder = decoders.Sequence([
-        decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(),
-        *([decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []),
-    ])
     return tokenizer
 
 
+def spellings(proto: ModelProto) -> list[bytes]:
+    """The UTF-8 bytes that each id stands for; control tokens stand for nothing."""
+    found = []
+    for piece in proto.pieces:
+        if piece.type == _PIECE.CONTROL:
+            found.append(b"")
+        elif piece.type == _PIECE.UNKNOWN:
+            found.append(proto.trainer_spec.unk_surface.encode())
+        elif piece.type == _PIECE.BYTE:  # written as <0x0A>
+            found.append(bytes([int(piece.piece[1:-1], 16)]))
+        else:
+            found.append(piece.piece.replace(SPACE, " ").encode())
+    return found
+
+
 class Codec:
     """Encodes and decodes batches of texts with a rebuilt tokenizer.
 
@@ -83,8 +94,9 @@ class Codec:
         self.tokenizer = build_tokenizer(model)
         self.wordwise = self.tokenizer.pre_tokenizer is not None
         proto = ModelProto.FromString(model)
-        self.unknown = next(number for number, piece in enumerate(proto.pieces) if piece.type == _PIECE.UNKNOWN)
+        self.spelled = spellings(proto)
         rules = proto.normalizer_spec
+        self.prefix = b" " if rules.add_dummy_prefix else b""
         start = SPACE if rules.add_dummy_prefix else ""
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             self.normalise = self.tokenizer.normalizer.normalize_str
@@ -98,7 +110,6 @@ class Codec:
         self.numbers: dict[str, int] = {}
         self.ids = np.empty(0, np.int32)
         self.ends = np.zeros(1, np.int64)
-        self.restores = np.empty(0, bool)
 
     def _learn(self, units: Iterable[str]) -> None:
         """Encode the units not seen yet, in multithreaded calls."""
@@ -112,12 +123,9 @@ class Codec:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        # Pieces and bytes spell out what they stand for; only the unknown token loses something.
-        whole = np.fromiter((self.unknown not in ids for ids in found), bool, len(new))
-        self.restores = np.concatenate([self.restores, whole])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, where each text ends (after a 0), and whether decoding restores it."""
+        """Ids of all texts end to end, where each text ends (after a 0), and whether its ids decode to it."""
         if len(self.numbers) > self.held:
             self._forget()
         plain = [self.normalise(text) if text else "" for text in texts]
@@ -129,11 +137,16 @@ class Codec:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(ends[-1]) + np.repeat(self.ends[order] - ends[:-1], sizes)
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        lost = np.concatenate([[0], np.cumsum(~self.restores[order])])
-        return self.ids[at], ends[bounds], lost[bounds[1:]] == lost[bounds[:-1]]
+        ids, ends = self.ids[at], ends[bounds]
+        back = (self._spell(ids[low:high].tolist()) for low, high in zip(ends, ends[1:]))
+        return ids, ends, np.fromiter((a == b.encode() for a, b in zip(back, texts)), bool, len(texts))
+
+    def _spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(self.prefix)
 
-    def decode(self, ids: Sequence[Sequence[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: Iterable[Sequence[int]]) -> list[str]:
+        """Texts of lists of ids; bytes that are not UTF-8 become replacement characters."""
+        return [self._spell(row).decode("utf-8", "replace") for row in ids]
 
 
 def check_parity(model: bytes, texts: Sequence[str]) -> None:
@@ -176,9 +189,11 @@ def encode_texts(
     with the SentencePiece library; a difference raises.
 
     Returns ``doc_id, n_tokens, token_ids, restored``, one row per row of
-    ``docs``; ``restored`` says whether decoding the ids gives the normalised
-    text back. A null or empty text has no tokens and is restored. Special
-    tokens written in a text are ordinary text.
+    ``docs``; every text is decoded again from its ids, and ``restored`` says
+    whether that gives exactly the text. It does not where the model's
+    normaliser changes the text, or where the text itself has the space marker
+    "▁", which decodes to a space. A null or empty text has no tokens and is
+    restored. Special tokens written in a text are ordinary text.
     """
     with open(model_path, "rb") as file:
         model = file.read()

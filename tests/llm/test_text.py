@@ -11,7 +11,7 @@ import pytest
 
 from salescope.llm.license_scan import evaluate, scan_licences
 from salescope.llm.lm_score import codes, score_documents
-from salescope.llm.sentencepiece_codec import check_parity, decode_tokens, encode_texts
+from salescope.llm.sentencepiece_codec import Codec, check_parity, decode_tokens, encode_texts
 from salescope.llm.source_mix import draw_shards, mix_sources, mixed_documents, permute, share_targets
 from salescope.llm.toxicity import held_out, score_toxicity
 from salescope.llm.url_filter import filter_urls
@@ -106,6 +106,17 @@ def test_tokens_agree_with_sentencepiece_and_decode(odd_docs):
     assert encode_texts(odd_docs.limit(0), path).count() == 0
 
 
+def test_restored_compares_the_decoded_text(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = encode_texts(docs("a b", "a▁b", " é🎉 東京", None), path).orderBy("doc_id").collect()
+    assert [row.restored for row in coded] == [True, False, True, True]
+    with open(path, "rb") as file:
+        codec = Codec(file.read())
+    assert codec.encode(["good day"])[2].all()
+    codec.ids = codec.ids[::-1].copy()  # wrong ids, as a faulty encoder would give
+    assert not codec.encode(["good day"])[2].any()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: toxic ones hold one of a few invented insults.
     rng = np.random.default_rng(2)
