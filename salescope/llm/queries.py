@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.llm.embedding_dedup import embedding_duplicates
 from salescope.llm.exact_dedup import exact_duplicates
+from salescope.llm.fill_middle import fill_in_middle, restored
 from salescope.llm.license_scan import scan_licences
 from salescope.llm.lm_score import score_documents
+from salescope.llm.packing import pack_documents
 from salescope.llm.sentencepiece_codec import encode_texts
 from salescope.llm.simhash_dedup import near_duplicates
 from salescope.llm.source_mix import mix_sources
@@ -33,6 +36,11 @@ def sentencepiece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_level_tokenizer() -> str:
+    """The byte-level vocabulary used by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix at source weights 3, 1, 2 takes."""
     return mix_sources(read_table(spark, data_dir, "documents")).taken()
@@ -81,3 +89,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most 4 bits."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of its output and of the text restored from it."""
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences of 1,024."""
+    return pack_documents(read_table(spark, data_dir, "documents"), byte_level_tokenizer(), keep_ids=False)
