@@ -39,6 +39,16 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates)
 
 
+def keep_lowest(target: DataFrame, updates: DataFrame, keys: list[str], lowest: list[str]) -> DataFrame:
+    """Of all rows with the same ``keys`` in either frame the one that is lowest in ``lowest``.
+
+    So the result doesn't depend on which rows came first, and merging the same
+    updates again changes nothing. Both frames have the same columns.
+    """
+    row = F.min_by(F.struct("*"), F.struct(*lowest)).alias("row")
+    return target.unionByName(updates).groupBy(*keys).agg(row).select("row.*")
+
+
 # Reference SQL (DuckDB): a stored per-SKU table after merging fresh totals
 # over a relation ``{source}`` of sales rows into table ``{target}``.
 UPSERT_REVENUE_TEMPLATE = """

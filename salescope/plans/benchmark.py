@@ -21,4 +21,4 @@ def run_benchmark(stream_job: StreamTotalsJob, sales: DataFrame, store: ResultSt
     """
     stream_job.run(timing=True)
     run_batch_job(sales, store, timing=True)
-    return runtime_difference(store.read("performance_metrics", refresh=True))
+    return runtime_difference(store.read("performance_metrics"))

@@ -39,6 +39,7 @@ def build_report(
 
 
 def store_report(store: ResultStore, report: dict[str, DataFrame]) -> DataFrame:
-    """Write every part of the report as table ``report_<part>``, in one commit; returns the comparison."""
-    store.replace_many({f"report_{part}": frame for part, frame in report.items()})
+    """Write every part of the report as table ``report_<part>``; returns the comparison."""
+    for part, frame in report.items():
+        store.replace(f"report_{part}", frame)
     return store.read("report_comparison")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Set session settings for a while.
+
+    A streaming query runs on a copy of the settings taken at its start, so it
+    keeps them when the session's own values are restored right after.
+    """
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def scale_settings(expected_keys: int, executor_cores: int = 4) -> dict[str, str]:
     """Session settings sized for runs with about ``expected_keys`` groups (SKUs and other keys).
 
@@ -74,7 +93,5 @@ def scale_settings(expected_keys: int, executor_cores: int = 4) -> dict[str, str
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            if expected_keys > 10_000_000
-            else "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
         ),
     }

@@ -1,31 +1,33 @@
-"""Versioned result tables with atomic replacement.
-
-A :class:`ResultStore` is a folder of named tables. Every commit writes the
-new contents to a fresh folder and only then appends one row to the store's
-version log (``_versions``), naming the folders that make up the new
-version. Readers resolve the latest logged version, so they see either the
-old or the new table, never a partly written one, on HDFS and object stores
-alike. Appends log only the folder they add, so rows that several writers
-append at the same moment are all kept.
-
-One writer at a time is assumed for replacing and upserting a table. Tables that do not
-exist yet in the store may be taken from a read-only seed folder holding
-``<name>.parquet`` files, such as the tables an earlier run left behind.
-Old versions are kept; pruning them is left to the operator of the store.
+"""Result tables in the session's catalog.
+
+A :class:`ResultStore` is a database whose tables lie below one folder. Each
+result table is a view over tables that Spark wrote. An upsert writes only the
+parts whose keys changed to a new table and then replaces the view, which the
+catalog does in one step: a reader sees the old or the new contents, never a
+mix. Appended rows become a partition of their own, so rows that several
+writers append at the same moment are all kept.
+
+The catalog has to last as long as the results are needed. Sessions with a
+shared metastore find them again; Spark's in-memory catalog forgets them with
+the session. One writer at a time is assumed for replacing and upserting a
+table. Tables that a view no longer reads are kept for readers that still do;
+dropping them is left to the operator.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salescope.operators.merge import merge_by_key
+from salescope.operators.merge import keep_lowest, merge_by_key
 
 # The result tables the jobs maintain, with their columns.
 KNOWN_TABLES = {
@@ -38,157 +40,152 @@ KNOWN_TABLES = {
     ),
 }
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("version", T.LongType(), False),
-        T.StructField("paths", T.ArrayType(T.StringType(), False), False),
-        T.StructField("committed_at", T.TimestampNTZType(), True),
-        T.StructField("appended", T.BooleanType(), True),
-    ]
-)
+_PART, _ADDED = "_part", "_added"
 
 
 class ResultStore:
-    """A folder of versioned result tables; see the module documentation."""
+    """Result tables below the folder ``root``; see the module documentation.
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    ``seed_dir`` may hold ``<name>.parquet`` files of known tables, such as an
+    earlier run left behind: they are the first contents of these tables and are
+    never written to. ``parts`` is how finely upserted tables are divided; stay
+    with one number for the life of a store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
-        self._versions: dict[str, tuple[int, list[str]]] = {}
-        self._log_cache: dict[str, tuple[int, bool, list[str]]] | None = None
-
-    # -- resolving versions -------------------------------------------------
+        self.parts = parts
+        label = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
+        self.database = f"{label}_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
+        self._open = False
+
+    # -- reading --------------------------------------------------------------
+
+    def _prepare(self) -> None:
+        """Create the database, and views of the seed tables that it lacks."""
+        if self._open:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+        self._open = True
+        for name in KNOWN_TABLES if self.seed_dir else ():
+            source = f"parquet.`{self.seed_dir}/{name}.parquet`"
+            if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                try:
+                    self._switch(name, {source: None})
+                except AnalysisException:  # there is no such seed table
+                    continue
 
-    @property
-    def _log_dir(self) -> str:
-        return f"{self.root}/_versions"
+    def exists(self, name: str) -> bool:
+        if not self._open and not self.seed_dir and not self.spark.catalog.databaseExists(self.database):
+            return False
+        self._prepare()
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def _load_log(self) -> dict[str, tuple[int, bool, list[str]]]:
-        """Every table's latest version, whether it was ever written whole, and its folders.
+    def read(self, name: str) -> DataFrame:
+        """The current contents of table ``name``; KeyError if there is none."""
+        if not self.exists(name):
+            raise KeyError(f"no table {name!r} in result store {self.root}")
+        return self.spark.table(f"{self.database}.{name}")
 
-        The folders are those of the last whole write and of all appends since,
-        including one that was logged under the same version at the same moment.
-        """
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_dir)
-        except AnalysisException:  # nothing was committed yet
+    def _sources(self, name: str) -> dict[str, list[int] | None]:
+        """What the view of ``name`` reads, as its comment says: tables with their parts, or None for all of a table."""
+        if not self.exists(name):
             return {}
-        appended, entry = F.coalesce("appended", F.lit(False)), F.struct("version", "paths")
-        latest = log.groupBy("table_name").agg(
-            F.max("version").alias("version"),
-            F.max(F.when(~appended, entry)).alias("whole"),
-            F.array_sort(F.collect_list(F.when(appended, entry))).alias("added"),
+        return json.loads(self.spark.catalog.getTable(f"{self.database}.{name}").description)
+
+    # -- writing --------------------------------------------------------------
+
+    def _switch(self, name: str, sources: dict[str, list[int] | None]) -> None:
+        """Let the view of ``name`` read ``sources`` from now on."""
+        hidden = {_PART, _ADDED}
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(next(reversed(sources))).columns if c not in hidden)
+        selects = [
+            f"SELECT {columns} FROM {source}" + ("" if parts is None else f" WHERE {_PART} IN ({', '.join(map(str, parts))})")
+            for source, parts in sources.items()
+        ]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.database}.{name} COMMENT '{json.dumps(sources)}' AS {' UNION ALL '.join(selects)}"
         )
-        found = {}
-        for row in latest.collect():
-            since, paths = (row.whole.version, list(row.whole.paths)) if row.whole else (0, [])
-            paths += [path for entry in row.added if entry.version >= since for path in entry.paths]
-            found[row.table_name] = (row.version, row.whole is not None, paths)
-        return found
-
-    def _logged(self, name: str) -> tuple[int, bool, list[str]] | None:
-        if self._log_cache is None:
-            self._log_cache = self._load_log()
-        return self._log_cache.get(name)
-
-    def _seeded(self, name: str) -> list[str]:
-        if not self.seed_dir or name not in KNOWN_TABLES:
-            return []
-        path = f"{self.seed_dir}/{name}.parquet"
-        try:
-            self.spark.read.parquet(path).schema
-        except AnalysisException:
-            return []
-        return [path]
-
-    def _current(self, name: str, refresh: bool = False) -> tuple[int, list[str]] | None:
-        if refresh:
-            self._log_cache = None
-        if refresh or name not in self._versions:
-            version, whole, paths = self._logged(name) or (0, False, [])
-            if not whole:
-                paths = self._seeded(name) + paths
-            if not paths:
-                return None
-            self._versions[name] = (version, paths)
-        return self._versions[name]
 
-    def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+    def _write(self, name: str, rows: DataFrame) -> str:
+        self._prepare()
+        table = f"{self.database}.{name}_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").mode("errorifexists")
+        (writer.partitionBy(_PART) if _PART in rows.columns else writer).saveAsTable(table)
+        return table
 
-    def version(self, name: str) -> int | None:
-        current = self._current(name)
-        return None if current is None else current[0]
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the new contents of ``name``."""
+        self._switch(name, {self._write(name, rows): None})
 
-    def read(self, name: str, refresh: bool = False) -> DataFrame:
-        """The latest committed version of table ``name``; KeyError if it has none."""
-        current = self._current(name, refresh)
-        if current is None:
-            raise KeyError(f"no table {name!r} in result store {self.root}")
-        return self.spark.read.parquet(*current[1])
-
-    # -- committing ---------------------------------------------------------
-
-    def _commit_all(self, new_paths: dict[str, list[str]], appended: bool = False) -> dict[str, int]:
-        """Log new versions of several tables in one entry, so they appear together."""
-        entries = []
-        for name, paths in new_paths.items():
-            current = self._current(name)
-            entries.append((name, (current[0] if current else 0) + 1, paths, None, appended))
-        log = self.spark.createDataFrame(entries, _LOG_SCHEMA)
-        log = log.withColumn("committed_at", F.localtimestamp())
-        log.coalesce(1).write.mode("append").parquet(self._log_dir)
-        for name, version, paths, *_ in entries:
-            before = self._versions[name][1] if appended and name in self._versions else []
-            self._versions[name] = (version, before + paths)
-        return {name: version for name, version, *_ in entries}
-
-    def _write(self, name: str, df: DataFrame) -> str:
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Make ``df`` the new contents of ``name``; returns the new version."""
-        return self.replace_many({name: df})[name]
-
-    def replace_many(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables and make all new versions visible at once."""
-        return self._commit_all({name: [self._write(name, df)] for name, df in tables.items()})
-
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to ``name`` without rewriting it (cast to the table's columns).
 
-        Rows that other open stores add before or meanwhile stay in the table.
+        Rows that other writers add before or meanwhile stay in the table. Of
+        several appends with the same ``label`` only the first succeeds.
         """
-        if self._current(name, refresh=True):
-            schema = self.read(name).schema
-            rows = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
-        return self._commit_all({name: [self._write(name, rows)]}, appended=True)[name]
-
-    def upsert(self, name: str, updates: DataFrame, keys: list[str]) -> int:
-        """Merge ``updates`` into ``name`` by ``keys`` (see ``merge_by_key``)."""
         if not self.exists(name):
-            return self.replace(name, updates)
-        return self.replace(name, merge_by_key(self.read(name), updates, keys))
-
-    def upsert_many(self, merges: dict[str, tuple[DataFrame, list[str]]], parallel: int = 8) -> dict[str, int]:
-        """Upsert several tables and make all new versions visible at once.
-
-        ``merges`` maps a table name to ``(updates, keys)``. The merged
-        tables are written by concurrent Spark jobs; readers then see all of
-        them change in one version-log entry, never some without the others.
+            self.replace(name, rows.limit(0))
+        fields = self.read(name).schema
+        sources = self._sources(name)
+        # Simultaneous first appends find the same name, since it follows from what is there.
+        seen = json.dumps({source: parts for source, parts in sources.items() if not source.endswith(_ADDED)})
+        added = f"{self.database}.{name}_{hashlib.sha256(seen.encode()).hexdigest()[:10]}{_ADDED}"
+        if added not in sources:
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {added} ({columns}, {_ADDED} STRING) USING parquet PARTITIONED BY ({_ADDED})"
+            )
+            self._switch(name, {added: None} | sources)
+        part = uuid.uuid4().hex
+        path = f"{self.root}/{name}_rows/{part}"
+        rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields]).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {added} ADD PARTITION ({_ADDED} = '{label or part}') LOCATION '{path}'")
+
+    def upsert(
+        self, name: str, updates: DataFrame, keys: list[str], lowest: list[str] | None = None, part: Column | None = None
+    ) -> None:
+        """Merge ``updates`` into ``name`` by ``keys``, rewriting only the parts that hold one of the keys.
+
+        An update replaces the row with its key (see ``merge_by_key``). With
+        ``lowest`` the row that is lowest in these columns stays instead, be it
+        the stored or the new one. ``part`` is a whole number that follows from
+        the keys; rows with close numbers should be updated together. By default
+        keys are spread evenly. ``updates`` is read more than once: pass a written
+        table rather than an expensive plan.
         """
-        merged = {
-            name: merge_by_key(self.read(name), updates, keys) if self.exists(name) else updates
-            for name, (updates, keys) in merges.items()
-        }
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(merged)))) as pool:
-            futures = {name: pool.submit(self._write, name, df) for name, df in merged.items()}
-            paths = {name: [future.result()] for name, future in futures.items()}
-        return self._commit_all(paths)
+        number = F.xxhash64(*[F.col(f"`{key}`").cast("string") for key in keys]) if part is None else part
+        spread = lambda rows: rows.withColumn(_PART, F.pmod(number, F.lit(self.parts)).cast("int"))
+        sources = self._sources(name)
+        updates = spread(updates)
+        changed = sorted(row[0] for row in updates.select(_PART).distinct().collect())
+        if not changed and sources:
+            return
+        stored = None
+        if any(parts is None for parts in sources.values()):  # not divided yet
+            stored, sources = spread(self.read(name)), {}
+        elif sources:
+            touched = {source: [p for p in parts if p in changed] for source, parts in sources.items()}
+            for source, parts in touched.items():
+                if parts:
+                    rows = self.spark.table(source).where(F.col(_PART).isin(parts))
+                    stored = rows if stored is None else stored.unionByName(rows)
+        merged = updates
+        if stored is not None:
+            merged = keep_lowest(stored, updates, keys, lowest) if lowest else merge_by_key(stored, updates, keys)
+        new = self._write(name, merged.hint("rebalance", _PART))
+        written = changed if sources or stored is None else list(range(self.parts))
+        kept = {source: [p for p in parts if p not in changed] for source, parts in sources.items()}
+        self._switch(name, {source: parts for source, parts in kept.items() if parts} | {new: written or [0]})
+
+    def upsert_many(self, merges: dict[str, tuple[DataFrame, list[str]]], parallel: int = 8) -> None:
+        """Upsert several tables at the same time; ``merges`` maps a name to ``(updates, keys)``."""
+        self._prepare()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(merges)))) as pool:
+            for done in [pool.submit(self.upsert, name, *merge) for name, merge in merges.items()]:
+                done.result()
 
     def ensure(self, name: str, ddl: str) -> bool:
         """Create ``name`` empty with columns ``ddl`` if it is missing; True if created."""
@@ -222,14 +219,21 @@ def append_run_metric(
     """Append one timed run to ``performance_metrics`` and return the log.
 
     The new row gets an id above every existing id and ``recorded_at`` set
-    to the time of the append (a timestamp without time zone).
+    to the time of the append (a timestamp without time zone). The catalog takes
+    each id once; a run logged at the same moment gets the next one.
     """
-    spark = store.spark
-    store.ensure("performance_metrics", KNOWN_TABLES["performance_metrics"])
-    last = store.read("performance_metrics", refresh=True).agg(F.max("id")).first()[0]
-    row = spark.createDataFrame(
-        [((last or 0) + 1, processing_type, float(execution_time))],
-        "id BIGINT, processing_type STRING, execution_time DOUBLE",
-    ).withColumn("recorded_at", F.localtimestamp())
-    store.append("performance_metrics", row)
-    return store.read("performance_metrics")
+    name = "performance_metrics"
+    store.ensure(name, KNOWN_TABLES[name])
+    while True:
+        run = (store.read(name).agg(F.max("id")).first()[0] or 0) + 1
+        row = store.spark.createDataFrame(
+            [(run, processing_type, float(execution_time))],
+            "id BIGINT, processing_type STRING, execution_time DOUBLE",
+        ).withColumn("recorded_at", F.localtimestamp())
+        try:
+            store.append(name, row, label=str(run))
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                raise
+        else:
+            return store.read(name)

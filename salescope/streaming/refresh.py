@@ -64,7 +64,7 @@ class RankedRefreshJob:
             return
         refresh = F.lit(epoch_id + 1).cast("int").alias("refresh")
         if self.store.exists(REFRESH_TABLE):
-            kept = self.store.read(REFRESH_TABLE, refresh=True).where(F.col("result") == _MESSAGES)
+            kept = self.store.read(REFRESH_TABLE).where(F.col("result") == _MESSAGES)
             last = kept.agg(F.max("refresh").alias("refresh"), F.max("total").alias("messages")).first()
             if last.refresh > epoch_id or last.messages == messages.record_count:
                 return

@@ -50,6 +50,7 @@ from salescope.operators.totals import (
     long_totals,
     result_frame,
 )
+from salescope.session import session_settings
 from salescope.sinks.store import ResultStore, append_run_metric
 from salescope.sources.messages import PARSE_SALES_MESSAGES_SQL, Topic, parse_messages, read_topic_stream
 
@@ -76,7 +77,7 @@ def running_totals(messages: DataFrame) -> DataFrame:
 
 
 def write_changes(store: ResultStore, changes: DataFrame, tables: dict[str, str] = STREAM_TABLES) -> None:
-    """Upsert a set of changed grouped totals into the result tables, all in one commit."""
+    """Upsert a set of changed grouped totals into the result tables."""
     long = long_totals(changes)
     count = grand_count(changes).select(
         F.lit("record_count").alias("result"),
@@ -146,16 +147,8 @@ class StreamTotalsJob:
             settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # The query runs on a copy of the session's settings taken at start,
-        # so the session's own values are restored right after.
-        previous = {name: self.spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                self.spark.conf.set(name, value)
+        with session_settings(self.spark, settings):
             return writer.start()
-        finally:
-            for name, value in previous.items():
-                self.spark.conf.set(name, value)
 
     def drain(self) -> None:
         """Process every message the topic holds now, then stop."""

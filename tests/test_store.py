@@ -93,7 +93,7 @@ def test_scale_settings():
 
     small = scale_settings(expected_keys=50_000)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert small["spark.sql.streaming.stateStore.providerClass"].endswith("HDFSBackedStateStoreProvider")
+    assert small["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
     large = scale_settings(expected_keys=2_000_000_000, executor_cores=8)
     assert large["spark.sql.shuffle.partitions"] == "2000"
     assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
@@ -113,14 +113,52 @@ def test_run_log_entry_point_times_and_appends(spark, sf0001):
 def test_appends_at_the_same_moment_are_all_kept(spark, scratch):
     first, second = ResultStore(spark, scratch), ResultStore(spark, scratch)
     first.replace("t", spark.createDataFrame([(0,)], "x int"))
-    write = second._write
+    sources = second._sources
 
-    def write_while_another_appends(name, rows):
+    def sources_while_another_appends(name):
+        found = sources(name)
         first.append("t", spark.createDataFrame([(1,)], "x int"))
-        return write(name, rows)
+        return found
 
-    second._write = write_while_another_appends
+    second._sources = sources_while_another_appends
     second.append("t", spark.createDataFrame([(2,)], "x int"))
-    assert sorted(row.x for row in first.read("t", refresh=True).collect()) == [0, 1, 2]
+    assert sorted(row.x for row in first.read("t").collect()) == [0, 1, 2]
     first.replace("t", spark.createDataFrame([(3,)], "x int"))
     assert [row.x for row in ResultStore(spark, scratch).read("t").collect()] == [3]
+
+
+def test_runs_logged_at_the_same_moment_get_different_ids(spark, scratch):
+    first, second = ResultStore(spark, scratch), ResultStore(spark, scratch)
+    append_run_metric(first, "batch", 1.0)
+    append, meanwhile = second.append, [2.0]
+
+    def append_after_another(*args, **named):
+        if meanwhile:
+            append_run_metric(first, "batch", meanwhile.pop())
+        append(*args, **named)
+
+    second.append = append_after_another
+    log = append_run_metric(second, "streaming", 3.0)
+    assert sorted((row.id, row.execution_time) for row in log.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0)]
+
+
+def test_upserts_rewrite_only_parts_with_changed_keys(spark, scratch):
+    store = ResultStore(spark, scratch, parts=8)
+    rows = spark.range(1000).selectExpr("cast(id as string) sku", "id total_qty")
+    store.upsert("t", rows, ["sku"])
+    (before,) = store._sources("t")
+    store.upsert("t", spark.createDataFrame([("7", -1), ("new", 5)], SCHEMA), ["sku"])
+    after = store._sources("t")
+    assert len(after) == 2 and 6 <= len(after[before]) <= 7
+    written = spark.table([table for table in after if table != before][0]).count()
+    assert written < 400
+    expected = {str(i): i for i in range(1000)} | {"7": -1, "new": 5}
+    assert as_dict(store.read("t")) == expected and store.read("t").count() == 1001
+
+
+def test_the_lowest_row_stays_whichever_comes_first(spark, scratch):
+    store = ResultStore(spark, scratch)
+    ddl = "k long, place int, value string"
+    store.upsert("t", spark.createDataFrame([(1, 5, "five"), (2, 1, "one")], ddl), ["k"], lowest=["place"])
+    store.upsert("t", spark.createDataFrame([(1, 3, "three"), (2, 9, "nine"), (3, 4, None)], ddl), ["k"], lowest=["place"])
+    assert sorted(tuple(row) for row in store.read("t").collect()) == [(1, 3, "three"), (2, 1, "one"), (3, 4, None)]
