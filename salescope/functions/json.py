@@ -8,6 +8,8 @@ parsing expressions here turn it into NULL.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,27 +38,39 @@ EXPORT_HEADERS = [
 # for the shipping state.
 SALES_FIELDS = ["SKU", "Category", "Qty", "Amount", "ship-state", "Shipping State"]
 
+# Field that marks the end of a parsed payload. No producer can know it.
+_END = f"end-{uuid4().hex}"
+
 
 def text_schema(names: list[str]) -> T.StructType:
     """All-text, nullable schema with the given field names."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def parse_sales_payload(payload: Column, schema: T.StructType | None = None) -> Column:
-    """Parse message text into a struct of the sales fields, all read as text.
+def payload_elements(payload: Column, schema: T.StructType | None = None) -> Column:
+    """Parse message text as the first element of an array that ends with a marker.
 
-    Field names match exactly, case included. A payload that is not a
-    complete JSON object, or more than one, gives NULL. Only the
-    fields in ``schema`` are materialised, so a narrow schema keeps parsing
-    cheap.
+    All fields are read as text and field names match exactly, case included.
+    Only the fields in ``schema`` are materialised, so a narrow schema keeps
+    parsing cheap. ``whole_record`` takes the message out of the array; give it
+    this result as a column of its own, or each payload is parsed several times.
     """
-    # A second element shows that the payload is one whole object and nothing more.
-    pair = F.from_json(
-        F.concat(F.lit("["), payload.cast("string"), F.lit(",{}]")),
-        T.ArrayType(schema or text_schema(SALES_FIELDS)),
+    fields = T.StructType([*(schema or text_schema(SALES_FIELDS)), T.StructField(_END, T.StringType(), True)])
+    return F.from_json(
+        F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_END}":""}}]')),
+        T.ArrayType(fields),
         {"allowSingleQuotes": "false"},
     )
-    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
+def whole_record(elements: Column) -> Column:
+    """The message as a struct; NULL unless the payload is one complete JSON object and nothing else.
+
+    The marker has to be the second and last element: then the payload neither
+    holds several values nor closes the array itself.
+    """
+    first, last = F.get(elements, F.lit(0)), F.get(elements, F.lit(1))
+    return F.when((F.size(elements) == 2) & last[_END].isNotNull() & first[_END].isNull(), first)
 
 
 def typed_sales_columns(record: Column) -> list[Column]:

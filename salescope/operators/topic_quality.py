@@ -62,7 +62,8 @@ def late_messages(messages: DataFrame, block: int = 10_000) -> DataFrame:
         Window.partitionBy("msg_partition", "block").orderBy("msg_offset").rangeBetween(Window.unboundedPreceding, -1)
     )
     seen = F.greatest("before", F.max("published_at").over(inside))
-    behind = F.unix_micros(F.col("latest_seen").cast("timestamp")) - F.unix_micros(F.col("published_at").cast("timestamp"))
+    # Neither time has a zone, so they are subtracted as they are; a zone's clock change must not count.
+    behind = (F.expr("CAST(CAST(latest_seen - published_at AS INTERVAL SECOND) AS DECIMAL(20, 6))") * 1_000_000).cast("long")
     return (
         rows.join(blocks, ["msg_partition", "block"]).withColumn("latest_seen", seen)
         .filter("published_at < latest_seen")

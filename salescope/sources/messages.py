@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.json import parse_sales_payload, typed_sales_columns
+from salescope.functions.json import payload_elements, typed_sales_columns, whole_record
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -101,18 +101,20 @@ def read_topic_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.options(**topic.options).parquet(topic.folder)
 
 
+def with_records(messages: DataFrame) -> DataFrame:
+    """``messages`` with their parsed ``record``, which is NULL for an unreadable payload."""
+    elements = messages.withColumn("elements", payload_elements(F.col("payload")))
+    return elements.withColumn("record", whole_record(F.col("elements"))).drop("elements")
+
+
 def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame:
     """One typed sales row per message; redeliveries and broken messages are kept.
 
     A message that is not a complete JSON object gives NULL in every sales
     column. With ``keep_position`` the topic partition and offset come along.
     """
-    record = parse_sales_payload(F.col("payload")).alias("record")
-    parsed = messages.select(
-        *([F.col("msg_partition"), F.col("msg_offset")] if keep_position else []), record
-    )
-    position = [F.col("msg_partition"), F.col("msg_offset")] if keep_position else []
-    return parsed.select(*position, *typed_sales_columns(F.col("record")))
+    position = ["msg_partition", "msg_offset"] if keep_position else []
+    return with_records(messages).select(*position, *typed_sales_columns(F.col("record")))
 
 
 # Reference SQL (DuckDB): every message of order_messages as a typed sales

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope import runs
 from salescope.operators.approx import approx_top_skus_by_revenue
+from salescope.operators.topic_quality import late_messages
 from salescope.operators.totals import four_totals, revenue_totals
 from salescope.sinks.store import ResultStore, append_run_metric
 from salescope.sources.csv import read_sales_csv
@@ -33,6 +34,7 @@ def write_messages(spark, folder, payloads, start=0):
 def test_only_whole_objects_and_plain_numbers_are_parsed(spark, scratch):
     good = '{"SKU":"a","Qty":"2.0","Amount":1.5}'
     bad = ['{"SKU":"a"} trailing', '{"SKU":"a"}{"SKU":"b"}', "{'SKU':'a'}", '{"SKU":"a"', "[]", "", '{"SKU":"a"},{"SKU":"b"}']
+    bad += ['{"SKU":"a"},{}]', '{"SKU":"a"},{}] x', '{"SKU":"a"}]', '{"SKU":"a"},{"end":""}]', "{}]", "1", '"a"', "null"]
     odd = [json.dumps({"SKU": "n", "Qty": "5d", "Amount": text}) for text in ("7f", "0x1p3", "1e", "")]
     write_messages(spark, f"{scratch}/t", [good, *bad, *odd, '{"SKU":"m","Amount":NaN}'])
     rows = parse_messages(spark.read.parquet(f"{scratch}/t")).orderBy("msg_offset").collect()
@@ -97,3 +99,23 @@ def test_totals_do_not_depend_on_partitions(spark, sf0001):
     sales = runs._sales(spark, sf0001)
     once = sorted(map(str, four_totals(sales.coalesce(1)).collect()))
     assert once == sorted(map(str, four_totals(sales.repartition(7)).collect()))
+
+
+def test_delays_do_not_follow_a_zones_clock_change(spark):
+    rows = spark.sql("""
+        SELECT 0 AS msg_partition, 1L AS msg_offset, TIMESTAMP_NTZ '2026-03-08 03:10:00' AS published_at
+        UNION ALL SELECT 0, 2L, TIMESTAMP_NTZ '2026-03-08 02:30:00'
+    """)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [row.held_back_us for row in late_messages(rows).collect()] == [2_400_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_the_round_trip_takes_several_micro_batches(spark, sf0001, monkeypatch):
+    jobs = []
+    monkeypatch.setattr(runs, "StreamTotalsJob", lambda *args, **named: jobs.append(StreamTotalsJob(*args, **named)) or jobs[-1])
+    runs.publish_stream_roundtrip(spark, sf0001)
+    assert len(jobs[0].epochs) >= 3
