@@ -16,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import approx, reconcile, runlog, topic_quality, totals
+from salescope.operators import approx, baskets, demand, exported, reconcile, runlog, topic_quality, totals
 from salescope.operators.columns import canonical_sales
 from salescope.operators.totals import (
     RESULTS,
@@ -38,6 +38,8 @@ from salescope.sinks.store import ensure_result_tables as ensure_tables
 from salescope.sources.messages import Topic, parse_messages, read_topic_batch
 from salescope.sources.results import stored_results
 from salescope.sources.tables import read_table, table_path
+from salescope.streaming.hourly import HourlySalesJob
+from salescope.streaming.landing import LandingJob
 from salescope.streaming.totals import StreamTotalsJob
 
 _STORED = ["streaming_top_qty", "batch_top_qty", "streaming_top_revenue", "batch_top_revenue"]
@@ -148,6 +150,37 @@ def validate_sales_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales(spark, data_dir)
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of SKUs that customers buy in one order, and how much more often than chance."""
+    return baskets.bought_together(read_table(spark, data_dir, "order_lines"))
+
+
+def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and day with its seven-day average."""
+    return demand.daily_trend(read_table(spark, data_dir, "order_lines"))
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each SKU will probably sell in the next 14 days, tested on the last 14; stored for restocking."""
+    store = _store(spark, data_dir, "forecast", seeded=False)
+    store.replace("demand_forecast", demand.demand_forecast(read_table(spark, data_dir, "order_lines")))
+    return store.read("demand_forecast")
+
+
+def current_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the latest exported state of every order line."""
+    store = _store(spark, data_dir, "current-lines", seeded=False)
+    store.replace("current_order_lines", exported.current_order_lines(read_table(spark, data_dir, "export_lines")))
+    return store.read("current_order_lines")
+
+
+def stream_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many exported rows the topic doesn't have yet."""
+    return exported.publication_lag(
+        read_table(spark, data_dir, "export_lines"), read_table(spark, data_dir, "message_headers")
+    )
+
+
 # -- messages ------------------------------------------------------------------
 
 
@@ -343,6 +376,23 @@ def stream_upsert_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store.read("streaming_top_qty")
 
 
+def stream_hourly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per hour of creation after draining the topic; late messages correct their hour."""
+    store = _store(spark, data_dir, "hourly", seeded=False)
+    job = HourlySalesJob(spark, _message_topic(spark, data_dir), store, f"{store.root}/_checkpoint")
+    job.drain()
+    return job.hours()
+
+
+def land_sales_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported row in the topic once, as a typed table; unreadable messages are quarantined."""
+    store = _store(spark, data_dir, "landing", seeded=False)
+    headers = read_table(spark, data_dir, "message_headers")
+    job = LandingJob(spark, _message_topic(spark, data_dir), headers, store, f"{store.root}/_checkpoint")
+    job.drain()
+    return job.landed()
+
+
 def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every 30 seconds and stop every query after 120 seconds; returns the totals."""
     job = _stream_job(spark, data_dir, "stream-bounded", seeded=True)
@@ -355,7 +405,7 @@ def publish_stream_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_table(spark, data_dir, "order_lines")
     store = _store(spark, data_dir, "roundtrip", seeded=False)
     topic = Topic(folder=f"{store.root}/_topic")
-    publish_messages(sales, topic)
+    publish_messages(sales, topic, records_per_file=max(1, min(1_000_000, sales.count() // 4)))
     files = read_topic_batch(spark, topic).select(F.input_file_name()).distinct().count()
     topic.max_per_trigger = max(1, -(-files // 4))
     job = StreamTotalsJob(
