@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.values import json_text, lenient_double, lenient_int
+from salescope.functions.values import finite, json_text, plain_number
 
 # Sales export columns and the CSV header (and message field) that carries each.
 EXPORT_HEADERS = [
@@ -73,21 +73,20 @@ def whole_record(elements: Column) -> Column:
     return F.when((F.size(elements) == 2) & last[_END].isNotNull() & first[_END].isNull(), first)
 
 
-def typed_sales_columns(record: Column) -> list[Column]:
-    """Typed sales columns from a parsed message struct.
+def typed_sales(records: DataFrame, *kept: str) -> DataFrame:
+    """Typed sales columns from the message struct ``record``, after the columns ``kept``.
 
     Text keys are kept as written (NaN gives NULL); ``qty`` is truncated
-    toward zero; ``amount`` is a double with NaN and infinity as NULL.
+    toward zero; ``amount`` is a double with NaN and infinity as NULL. Each
+    number is checked and converted in a step of its own, so it happens once.
     """
-    return [
-        json_text(record["SKU"]).alias("sku"),
-        json_text(record["Category"]).alias("category"),
-        lenient_int(json_text(record["Qty"])).alias("qty"),
-        lenient_double(json_text(record["Amount"])).alias("amount"),
-        F.coalesce(
-            json_text(record["ship-state"]), json_text(record["Shipping State"])
-        ).alias("ship_state"),
-    ]
+    field = lambda name: json_text(F.col("record")[name])
+    texts = records.select(
+        *kept, field("SKU").alias("sku"), field("Category").alias("category"), field("Qty").alias("qty"),
+        field("Amount").alias("amount"), F.coalesce(field("ship-state"), field("Shipping State")).alias("ship_state"),
+    )
+    numbers = texts.withColumns({name: plain_number(F.col(name)) for name in ("qty", "amount")})
+    return numbers.withColumns({"qty": F.col("qty").try_cast("int"), "amount": finite(F.col("amount"))})
 
 
 def encode_sales_json(sales: DataFrame) -> DataFrame:

@@ -33,10 +33,15 @@ def without_nan(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+def plain_number(col: Column) -> Column:
+    """Number or numeric text as a double, infinity included where it overflows; anything else gives NULL."""
+    return F.when(col.cast("string").rlike(_NUMBER), col.try_cast("double"))
+
+
 def lenient_double(col: Column | str) -> Column:
     """Number or numeric text as a double; anything else, NaN and infinity give NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return finite(F.when(c.cast("string").rlike(_NUMBER), c.try_cast("double")))
+    return finite(plain_number(c))
 
 
 def lenient_int(col: Column | str) -> Column:

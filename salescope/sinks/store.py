@@ -48,11 +48,12 @@ class ResultStore:
 
     ``seed_dir`` may hold ``<name>.parquet`` files of known tables, such as an
     earlier run left behind: they are the first contents of these tables and are
-    never written to. ``parts`` is how finely upserted tables are divided; stay
-    with one number for the life of a store.
+    never written to. ``parts`` is how finely upserted tables are divided: a few
+    for small tables, some hundreds where a part would pass a gigabyte. Stay with
+    one number for the life of a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, parts: int = 16):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, parts: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
@@ -60,28 +61,30 @@ class ResultStore:
         label = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
         self.database = f"{label}_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
         self._open = False
+        self._found: set[str] = set()
 
     # -- reading --------------------------------------------------------------
 
     def _prepare(self) -> None:
-        """Create the database, and views of the seed tables that it lacks."""
-        if self._open:
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
-        self._open = True
-        for name in KNOWN_TABLES if self.seed_dir else ():
-            source = f"parquet.`{self.seed_dir}/{name}.parquet`"
-            if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
-                try:
-                    self._switch(name, {source: None})
-                except AnalysisException:  # there is no such seed table
-                    continue
+        if not self._open:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+            self._open = True
 
     def exists(self, name: str) -> bool:
-        if not self._open and not self.seed_dir and not self.spark.catalog.databaseExists(self.database):
-            return False
-        self._prepare()
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table can be read; a seed table gets its view at the first look."""
+        if name in self._found:
+            return True
+        found = self.spark.catalog.databaseExists(self.database) and self.spark.catalog.tableExists(f"{self.database}.{name}")
+        if not found and self.seed_dir and name in KNOWN_TABLES:
+            self._prepare()
+            try:
+                self._switch(name, {f"parquet.`{self.seed_dir}/{name}.parquet`": None})
+            except AnalysisException:  # there is no such seed table
+                return False
+            return True
+        if found:
+            self._found.add(name)
+        return found
 
     def read(self, name: str) -> DataFrame:
         """The current contents of table ``name``; KeyError if there is none."""
@@ -108,6 +111,7 @@ class ResultStore:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.database}.{name} COMMENT '{json.dumps(sources)}' AS {' UNION ALL '.join(selects)}"
         )
+        self._found.add(name)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         self._prepare()

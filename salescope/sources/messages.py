@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.json import payload_elements, typed_sales_columns, whole_record
+from salescope.functions.json import payload_elements, typed_sales, whole_record
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -114,7 +114,7 @@ def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame
     column. With ``keep_position`` the topic partition and offset come along.
     """
     position = ["msg_partition", "msg_offset"] if keep_position else []
-    return with_records(messages).select(*position, *typed_sales_columns(F.col("record")))
+    return typed_sales(with_records(messages), *position)
 
 
 # Reference SQL (DuckDB): every message of order_messages as a typed sales

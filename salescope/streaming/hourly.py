@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.json import typed_sales_columns
+from salescope.functions.json import typed_sales
 from salescope.functions.values import money_sum
 from salescope.session import new_run_dir, session_settings
 from salescope.sinks.store import ResultStore
@@ -23,7 +23,7 @@ def hourly_sales(messages: DataFrame) -> DataFrame:
     Neither the create time nor the hour has a time zone. Broken and redelivered
     messages count as messages; units and revenue are NULL in an hour without any.
     """
-    sales = with_records(messages).select("published_at", *typed_sales_columns(F.col("record")))
+    sales = typed_sales(with_records(messages), "published_at")
     return sales.groupBy(F.window("published_at", "1 hour").alias("hour")).agg(
         F.count("*").alias("messages"), F.sum("qty").alias("units"), money_sum("amount").alias("revenue")
     ).select(F.col("hour.start").alias("hour_start"), "messages", "units", "revenue")

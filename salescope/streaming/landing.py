@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.json import typed_sales_columns
+from salescope.functions.json import typed_sales
 from salescope.session import new_run_dir
 from salescope.sinks.store import ResultStore
 from salescope.sources.messages import PARSE_SALES_MESSAGES_SQL, Topic, read_topic_stream, with_records
@@ -43,9 +43,8 @@ class LandingJob:
 
     def _sink(self, batch: DataFrame, epoch_id: int) -> None:
         path = new_run_dir(self.spark, "messages")
-        readable = F.col("record").isNotNull()
-        records = with_records(batch)
-        records.select(*batch.columns, readable.alias("readable"), *typed_sales_columns(F.col("record"))).write.parquet(path)
+        records = with_records(batch).withColumn("readable", F.col("record").isNotNull())
+        typed_sales(records, *batch.columns, "readable").write.parquet(path)
         messages = self.spark.read.parquet(path)
         # Only headers of the offsets at hand are read.
         first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
