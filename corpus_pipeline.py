@@ -26,7 +26,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below 0.7 for toxicity."""
+    """Documents that score below 0.7 for toxicity; null and empty texts do, and rows given twice both stay."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.filter(toxicity_score(model, F.col("text")) < 0.7)
 
@@ -43,17 +43,25 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group linked by SimHash fingerprints."""
+    """One document of each group linked by SimHash fingerprints.
+
+    Null and empty texts form one group; rows without id all stay, and so do
+    both of a row given twice, unless their whole group goes to a smaller id.
+    """
     return _without(docs, near_duplicates(docs, shingle=4, distance=4).filter("component_id <> doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents, drawn so that sources meet their target weights."""
+    """Pieces of documents, drawn so that sources meet their target weights.
+
+    Null, empty and blank texts have no words and are in no piece; a null source
+    is one of its own.
+    """
     return mixed_documents(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every piece."""
+    """Token ids of every piece; a null or empty text has none."""
     return encode_texts(docs, sentencepiece_model())
 
 

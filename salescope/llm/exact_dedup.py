@@ -54,8 +54,11 @@ def exact_duplicates(
     )
     whole = rows.select("doc_id", "chars", "tag", F.sha2("rest", 256).alias("text_sha256"), "rest")
     nameless = whole.filter("doc_id is null").select("doc_id", "text_sha256")
-    # A group goes by the smallest tag among its rows; tags only name groups.
-    active = whole.filter("doc_id is not null").withColumn("group", F.octet_length("rest").cast("long"))
+    # A group goes by the smallest of its rows, named by id and tag, so no two groups share a name.
+    no_id = F.lit(None).cast(rows.schema["doc_id"].dataType)
+    active = whole.filter("doc_id is not null").withColumn(
+        "group", F.struct(no_id.alias("doc_id"), F.octet_length("rest").cast("long").alias("tag"))
+    )
     alone, ended, width = [], [], first_digit
     while True:
         cut = active.select(
@@ -65,7 +68,7 @@ def exact_duplicates(
         )
         shared = (
             cut.groupBy("group", "digit")
-            .agg(F.count("*").alias("size"), F.min("tag").alias("next"))
+            .agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "tag")).alias("next"))
             .filter("size > 1").drop("size")
         )
         level = stored(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salescope.llm.shared import stored
+from salescope.llm.shared import one_at_a_time, stored
 
 
 class Placement(NamedTuple):
@@ -159,7 +159,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Data
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, task, seen = byte_level_encoding(shared.value), TaskContext.get().partitionId(), Counter()
         names = ["doc_id", "piece", "start", "length", "token_ids", "task", "nth"]
-        for batch in batches:
+        for batch in one_at_a_time(batches):
             rows: list[tuple] = []
             held = 0
             for at, text in enumerate(batch.column("text")):

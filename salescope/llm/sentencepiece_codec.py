@@ -14,6 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from salescope.llm.shared import one_at_a_time
+
 SPACE = "▁"
 _PIECE = ModelProto.SentencePiece
 
@@ -90,7 +92,7 @@ class Codec:
 
     _words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
-    def __init__(self, model: bytes, held: int = 1 << 18):
+    def __init__(self, model: bytes, held: int = 1 << 16):
         self.tokenizer = build_tokenizer(model)
         self.wordwise = self.tokenizer.pre_tokenizer is not None
         proto = ModelProto.FromString(model)
@@ -159,7 +161,7 @@ def check_parity(model: bytes, texts: Sequence[str]) -> None:
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
 
 
-def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[list[str]]:
+def _texts_at_once(texts: Iterable[str | None], characters: int = 1 << 18) -> Iterator[list[str]]:
     """Lists of texts with about ``characters`` characters each; null counts as empty."""
     part: list[str] = []
     size = 0
@@ -206,7 +208,7 @@ def encode_texts(
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         codec = Codec(shared.value)
-        for batch in batches:
+        for batch in one_at_a_time(batches):
             at = 0
             for part in _texts_at_once(text.as_py() for text in batch.column("text")):
                 ids, ends, restored = codec.encode(part)

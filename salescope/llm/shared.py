@@ -27,6 +27,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (value.as_py() or b"" for value in column.cast(pa.binary()))
 
 
+def one_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; what Arrow's memory pool keeps of earlier ones goes back to the system.
+
+    Workers live on after a task, so memory that a pool keeps adds up over the
+    stages of a job.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` into tables that never split a key.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
-from salescope.llm.shared import merge_labels, stored, text_bytes, whole_groups
+from salescope.llm.shared import merge_labels, one_at_a_time, stored, text_bytes, whole_groups
 
 BITS = 64
 
@@ -44,7 +44,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and the signed 64-bit ``fingerprint`` of every whole ``text``."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_at_a_time(batches):
             bits = np.array([fingerprint(text, shingle) for text in text_bytes(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import stored, text_bytes
+from salescope.llm.shared import one_at_a_time, stored, text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -184,7 +184,9 @@ def mix_sources(
         }),
         "shard long, source_no int, given long, count long, blocks long",
     )
-    ranked = drawn.repartition("shard", "source_no").withColumn(
+    # Each row stands for many slots, so the number of tasks follows the slots and isn't left to the size of the rows.
+    tasks = max(1, -(-sum(slots) // 32_768))
+    ranked = drawn.repartition(tasks, "shard", "source_no").withColumn(
         "rank", F.explode(F.sequence(F.col("given"), F.col("given") + F.col("count") - 1))
     ).select("shard", "source_no", "blocks", "rank")
 
@@ -227,7 +229,7 @@ def mixed_documents(
     word = re.compile(WORD.encode())
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_at_a_time(batches):
             kept, texts, held = [], [], 0
 
             def pieces() -> pa.RecordBatch:
