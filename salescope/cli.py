@@ -103,7 +103,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = spark or SparkSession.builder.appName(f"salescope-{args.job}").getOrCreate()
+    spark = spark or SparkSession.builder.appName(f"salescope-{args.job}").enableHiveSupport().getOrCreate()
     if args.job == "batch":
         store = ResultStore(spark, args.store, args.seed)
         run = run_batch_job(_sales(spark, args), store, timing=args.timing)

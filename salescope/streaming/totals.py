@@ -114,10 +114,18 @@ class StreamTotalsJob:
         batch.observe(observed, F.count(F.lit(1)).alias("groups")).write.mode("overwrite").parquet(path)
         if observed.get["groups"] == 0:
             return
+        if epoch_id and not self.store.exists(STREAM_TOTALS_TABLE):
+            self._restore(epoch_id)
         write_changes(self.store, self.spark.read.parquet(path), self.tables)
         self.epochs.append(epoch_id)
         log.info("micro-batch %d: committed changed totals to %s", epoch_id, self.store.root)
 
+    def _restore(self, epoch_id: int) -> None:
+        """Apply the changes of all earlier micro-batches again, for a catalog that has forgotten the tables."""
+        changes = self.spark.read.parquet(f"{self.store.root}/_changes").where(F.col("epoch") < epoch_id)
+        for (epoch,) in changes.select("epoch").distinct().orderBy("epoch").collect():
+            write_changes(self.store, changes.where(F.col("epoch") == epoch).drop("epoch"), self.tables)
+
     def start(self, trigger_interval: str | None = "30 seconds", available_now: bool = False) -> StreamingQuery:
         """Start the query; ``available_now`` drains what the topic holds, then stops.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescope.operators.columns import canonical_sales
 from salescope.operators.totals import four_totals
 from salescope.sinks.store import ResultStore
-from salescope.sources.messages import Topic, parse_messages
+from salescope.sources.messages import MESSAGE_SCHEMA, Topic, parse_messages
 from salescope.streaming.totals import StreamTotalsJob, watch
 
 def as_set(df):
@@ -166,3 +166,17 @@ def test_state_partitions_are_set_for_the_query_only(spark, scratch, messages):
     watch([query], timeout=None)
     assert [op["numShufflePartitions"] for op in query.lastProgress["stateOperators"]] == [3]
     assert as_set(job.totals()) == as_set(batch_totals(messages))
+
+
+def test_a_forgetful_catalog_is_filled_again(spark, scratch):
+    """Made-up messages in two runs; the second one finds none of the first one's tables."""
+    topic = Topic(folder=f"{scratch}/topic")
+    for run in range(2):
+        rows = [(0, 2 * run + i, None, f'{{"SKU":"{sku}","Qty":{run + 1}}}'.encode()) for i, sku in enumerate(("a", f"only {run}"))]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(topic.folder)
+        store = ResultStore(spark, f"{scratch}/store")
+        store.database += f"_{run}"
+        job = StreamTotalsJob(spark, topic, store, f"{scratch}/checkpoint", state_partitions=2)
+        job.drain()
+    assert {row.sku: row.total_qty for row in job.result("qty_by_sku").collect()} == {"a": 3, "only 0": 1, "only 1": 2}
+    assert job.record_count().first()[0] == 4
