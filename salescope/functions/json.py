@@ -89,8 +89,8 @@ def typed_sales(records: DataFrame, *kept: str) -> DataFrame:
     return numbers.withColumns({"qty": F.col("qty").try_cast("int"), "amount": finite(F.col("amount"))})
 
 
-def encode_sales_json(sales: DataFrame) -> DataFrame:
-    """One UTF-8 JSON object per export row, in a binary ``value`` column.
+def encode_sales_json(sales: DataFrame, *kept: str) -> DataFrame:
+    """One UTF-8 JSON object per export row, in a binary ``value`` column after the columns ``kept``.
 
     Export columns are named by their CSV headers; ``line_no`` and
     ``fulfilment`` keep their own names. NULL and NaN become JSON ``null``
@@ -99,7 +99,7 @@ def encode_sales_json(sales: DataFrame) -> DataFrame:
     """
     header = dict(EXPORT_HEADERS)
     fields = []
-    for name in sales.columns:
+    for name in [column for column in sales.columns if column not in kept]:
         value = F.col(f"`{name}`")
         if name == "amount":
             value = F.when(~F.isnan(value), value)
@@ -107,4 +107,4 @@ def encode_sales_json(sales: DataFrame) -> DataFrame:
     body = F.to_json(
         F.struct(*fields), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
     )
-    return sales.select(F.encode(body, "UTF-8").alias("value"))
+    return sales.select(*kept, F.encode(body, "UTF-8").alias("value"))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.values import without_nan
+from salescope.functions.json import encode_sales_json, typed_sales
+from salescope.functions.values import finite, without_nan
+from salescope.sources.messages import with_records
 
+_SENT = ["sku", "category", "qty", "amount", "ship_state"]
 _STATE = ["status", "sku", "category", "qty", "amount", "ship_state"]
 
 
@@ -45,6 +51,33 @@ def publication_lag(exported: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def unpublished_lines(exported: DataFrame, messages: DataFrame, headers: DataFrame) -> DataFrame:
+    """Exported rows that no good message carries, with a new message for each, as ``export_id, reason, value``.
+
+    ``headers`` names the ``export_id`` that each message carries. A message is
+    good if it is readable and has the row's SKU, category, units, amount and
+    state. ``reason`` is ``missing`` for a row without messages, ``unreadable``
+    if none of them can be read, else ``altered``.
+
+    Redelivered copies are dropped before rows and messages are compared, so a
+    row that was delivered very often costs no more than others.
+    """
+    position = ["msg_partition", "msg_offset"]
+    records = with_records(messages).withColumn("readable", F.col("record").isNotNull())
+    sent = typed_sales(records, *position, "readable").join(headers.select(*position, "export_id"), position)
+    sent = sent.select("export_id", "readable", F.struct(*_SENT).alias("sent")).distinct()
+    rows = exported.select("export_id", F.struct(*[
+        (finite(F.col(name)) if name == "amount" else F.col(name)).alias(name) for name in _SENT
+    ]).alias("row"))
+    same = reduce(and_, [F.col(f"sent.{name}").eqNullSafe(F.col(f"row.{name}")) for name in _SENT])
+    delivered = sent.join(rows, "export_id").groupBy("export_id").agg(
+        F.max("readable").alias("readable"), F.max(F.col("readable") & same).alias("good")
+    )
+    reason = F.when(F.col("good").isNull(), "missing").when(~F.col("readable"), "unreadable").otherwise("altered")
+    lacking = exported.join(delivered, "export_id", "left").where(~F.coalesce("good", F.lit(False)))
+    return encode_sales_json(lacking.withColumn("reason", reason).drop("readable", "good"), "export_id", "reason")
+
+
 CURRENT_ORDER_LINES_SQL = """
 SELECT order_id, line_no, status, sku, category, qty, CASE WHEN NOT isnan(amount) THEN amount END AS amount, ship_state,
        COUNT(*) OVER (PARTITION BY order_id, line_no) AS times_exported

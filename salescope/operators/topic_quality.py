@@ -1,4 +1,4 @@
-"""Delivery quality of a message topic.
+"""Delivery quality and format of a message topic.
 
 A topic may hold the same message more than once (a producer retry delivers
 an identical payload at another offset). Such copies are separate messages,
@@ -8,6 +8,10 @@ which explains part of any gap between streaming and batch totals.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +86,60 @@ FROM (
 )
 WHERE published_at < latest_seen
 """
+
+
+def _constant(name: str) -> None:
+    if name != "NaN":  # infinities are no JSON
+        raise ValueError(name)
+
+
+_KINDS = {str: "text", int: "integer", float: "decimal", bool: "boolean", tuple: "object", list: "array", type(None): "missing"}
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Fields that messages carry, as ``field, kind, messages, first_seen, last_seen``.
+
+    One row for each top-level field and kind of value: ``text``, ``integer``,
+    ``decimal``, ``boolean``, ``object``, ``array`` or ``missing`` (null or a bare
+    NaN). A payload that is not one complete JSON object is left out. A new
+    field or kind shows that a producer changed its format, and when.
+
+    The fields aren't known beforehand and Spark's own parsers don't tell 2 from
+    2.0 or report repeated names, so payloads are parsed in Arrow batches. Only
+    one row per field, kind and batch is shuffled.
+    """
+
+    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = json.JSONDecoder(
+            parse_int=lambda text: 0, parse_float=lambda text: 0.0, parse_constant=_constant, object_pairs_hook=tuple
+        )
+        for batch in batches:
+            found: dict[tuple[str, str], list] = {}
+            times = batch.column("published_at").cast(pa.int64()).to_pylist()
+            for payload, at in zip(batch.column("payload").to_pylist(), times):
+                try:
+                    fields = decoder.decode((payload or b"").decode("utf-8"))
+                except (ValueError, RecursionError):
+                    continue
+                if not isinstance(fields, tuple):
+                    continue
+                for key in {(name, _KINDS[type(value)]) for name, value in fields}:
+                    seen = found.setdefault(key, [0, at, at])
+                    seen[0] += 1
+                    if at is not None:
+                        seen[1:] = [at if seen[1] is None else min(seen[1], at), at if seen[2] is None else max(seen[2], at)]
+            rows = [(name.encode("utf-8", "replace").decode(), kind, *seen) for (name, kind), seen in found.items()]
+            if rows:
+                names, kinds, counts, first, last = zip(*rows)
+                time = pa.timestamp("us")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(kinds), pa.array(counts), pa.array(first, time), pa.array(last, time)],
+                    names=["field", "kind", "messages", "first_seen", "last_seen"],
+                )
+
+    found = messages.select("payload", "published_at").mapInArrow(
+        profile, "field string, kind string, messages long, first_seen timestamp_ntz, last_seen timestamp_ntz"
+    )
+    return found.groupBy("field", "kind").agg(
+        F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )

@@ -16,7 +16,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import approx, baskets, demand, exported, reconcile, runlog, topic_quality, totals
+from salescope.operators import (
+    amounts, approx, baskets, demand, exported, reconcile, runlog, spelling, stock, topic_quality, totals,
+)
 from salescope.operators.columns import canonical_sales
 from salescope.operators.totals import (
     RESULTS,
@@ -29,6 +31,7 @@ from salescope.operators.totals import (
 from salescope.plans.batch_job import run_batch_job
 from salescope.plans.benchmark import run_benchmark
 from salescope.plans.end_to_end import run_end_to_end
+from salescope.plans.repair import repair_topic
 from salescope.plans.report import build_report, store_report
 from salescope.session import new_run_dir
 from salescope.sinks.messages import publish_messages
@@ -40,6 +43,7 @@ from salescope.sources.results import stored_results
 from salescope.sources.tables import read_table, table_path
 from salescope.streaming.hourly import HourlySalesJob
 from salescope.streaming.landing import LandingJob
+from salescope.streaming.status import OrderStatusJob
 from salescope.streaming.totals import StreamTotalsJob
 
 _STORED = ["streaming_top_qty", "batch_top_qty", "streaming_top_revenue", "batch_top_revenue"]
@@ -87,6 +91,11 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_quality.late_messages(read_table(spark, data_dir, "order_messages"))
 
 
+def topic_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that topic messages carry, with their kinds of value and since when."""
+    return topic_quality.field_profile(read_table(spark, data_dir, "order_messages"))
+
+
 # -- totals over the sales export ----------------------------------------------
 
 
@@ -160,6 +169,30 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_trend(read_table(spark, data_dir, "order_lines"))
 
 
+def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's class by the share of revenue that the best sellers make up."""
+    return stock.abc_classes(read_table(spark, data_dir, "order_lines"))
+
+
+def harmonise_sales_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export with one spelling for each SKU, category and state; return all spellings."""
+    store, sales = _store(spark, data_dir, "spelling", seeded=False), read_table(spark, data_dir, "order_lines")
+    store.replace("sales_spellings", spelling.preferred_spellings(sales))
+    spellings = store.read("sales_spellings")
+    store.replace("cleaned_order_lines", spelling.respelled(sales, spellings))
+    return spellings
+
+
+def fill_missing_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export with an estimate for each missing amount, and how good estimates are; return them."""
+    store = _store(spark, data_dir, "amounts", seeded=False)
+    store.replace("amount_estimates", amounts.estimated_amounts(read_table(spark, data_dir, "export_lines")))
+    estimated = store.read("amount_estimates")
+    store.replace("completed_export_lines", amounts.completed_lines(estimated))
+    store.replace("amount_estimate_quality", amounts.estimate_quality(estimated))
+    return estimated.select("export_id", "amount", "estimate")
+
+
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units each SKU will probably sell in the next 14 days, tested on the last 14; stored for restocking."""
     store = _store(spark, data_dir, "forecast", seeded=False)
@@ -181,6 +214,13 @@ def stream_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish to a fresh folder topic every exported row that the topic lacks or has only broken or altered."""
+    store = _store(spark, data_dir, "repair", seeded=False)
+    lines, messages, headers = (read_table(spark, data_dir, name) for name in ("export_lines", "order_messages", "message_headers"))
+    return repair_topic(lines, messages, headers, Topic(folder=f"{store.root}/_topic"), store)
+
+
 # -- messages ------------------------------------------------------------------
 
 
@@ -393,6 +433,15 @@ def land_sales_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.landed()
 
 
+def stream_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and revenue per order day and current status, after draining the topic."""
+    store = _store(spark, data_dir, "order-status", seeded=False)
+    headers, lines = (read_table(spark, data_dir, name) for name in ("message_headers", "export_lines"))
+    job = OrderStatusJob(spark, _message_topic(spark, data_dir), headers, lines, store, f"{store.root}/_checkpoint")
+    job.drain()
+    return job.statuses()
+
+
 def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every 30 seconds and stop every query after 120 seconds; returns the totals."""
     job = _stream_job(spark, data_dir, "stream-bounded", seeded=True)

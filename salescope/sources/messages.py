@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.functions.json import payload_elements, typed_sales, whole_record
+from salescope.functions.json import payload_elements, text_schema, typed_sales, whole_record
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -101,9 +101,13 @@ def read_topic_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.options(**topic.options).parquet(topic.folder)
 
 
-def with_records(messages: DataFrame) -> DataFrame:
-    """``messages`` with their parsed ``record``, which is NULL for an unreadable payload."""
-    elements = messages.withColumn("elements", payload_elements(F.col("payload")))
+def with_records(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """``messages`` with their parsed ``record``, which is NULL for an unreadable payload.
+
+    The record has ``fields`` as text, by default those that ``typed_sales`` needs.
+    """
+    schema = text_schema(fields) if fields else None
+    elements = messages.withColumn("elements", payload_elements(F.col("payload"), schema))
     return elements.withColumn("record", whole_record(F.col("elements"))).drop("elements")
 
 
