@@ -43,8 +43,11 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     ids = {piece.piece: number for number, piece in enumerate(pieces)}
     unknown = next(number for number, piece in enumerate(pieces) if piece.type == _PIECE.UNKNOWN)
     if trainer.model_type == trainer.UNIGRAM:
+        # No text can spell control tokens, so these get names that no text has.
+        silent = (_PIECE.CONTROL, _PIECE.UNKNOWN)
+        names = [f"\0\0{number}\0" if piece.type in silent else piece.piece for number, piece in enumerate(pieces)]
         core = models.Unigram(
-            [(piece.piece, piece.score) for piece in pieces], unk_id=unknown, byte_fallback=trainer.byte_fallback
+            [(name, piece.score) for name, piece in zip(names, pieces)], unk_id=unknown, byte_fallback=trainer.byte_fallback
         )
     elif trainer.model_type == trainer.BPE:
         core = models.BPE(
