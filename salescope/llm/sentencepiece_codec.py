@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -90,7 +92,12 @@ class Codec:
     """Encodes and decodes batches of texts with a rebuilt tokenizer.
 
     Where the model allows words to be encoded alone, each distinct word of a
-    batch is encoded once. ``held`` bounds the words kept between batches.
+    batch is encoded once. ``held`` bounds the words kept between batches; beyond
+    it, the half of that number used most often stays.
+
+    The library's result for a single word costs more than encoding it. So where
+    every character has ids, many words share a result, and the lengths of
+    their pieces tell the words apart.
     """
 
     _words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
@@ -99,7 +106,10 @@ class Codec:
         self.tokenizer = build_tokenizer(model)
         self.wordwise = self.tokenizer.pre_tokenizer is not None
         proto = ModelProto.FromString(model)
-        self.spelled = spellings(proto)
+        self.spelled = pa.array(spellings(proto), pa.large_binary())
+        self.widths = np.array([1 if piece.type == _PIECE.BYTE else len(piece.piece.encode()) for piece in proto.pieces])
+        complete = proto.trainer_spec.byte_fallback and sum(piece.type == _PIECE.BYTE for piece in proto.pieces) == 256
+        self.together = 512 if self.wordwise and complete else 1
         rules = proto.normalizer_spec
         self.prefix = b" " if rules.add_dummy_prefix else b""
         start = SPACE if rules.add_dummy_prefix else ""
@@ -109,25 +119,41 @@ class Codec:
             self.normalise = lambda text: start + text.replace(" ", SPACE)
         self.core = Tokenizer(self.tokenizer.model)  # takes texts that are normalised already
         self.held = held
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)  # a new unit gets the next number
+        self.uses = np.empty(0, np.int64)
         self.ids = np.empty(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, units: Iterable[str]) -> None:
-        """Encode the units not seen yet, in multithreaded calls."""
-        new = list(dict.fromkeys(unit for unit in units if unit not in self.numbers))
-        if not new:
-            return
-        found = []
+    def _forget(self) -> None:
+        """Keep only the units used most often."""
+        kept = np.argsort(-self.uses, kind="stable")[: self.held // 2]
+        units = list(self.numbers)
+        self.numbers = defaultdict(count(len(kept)).__next__, zip(map(units.__getitem__, kept.tolist()), range(len(kept))))
+        self.uses = self.uses[kept] // 2  # recent uses count more
+        self.ids, self.ends = self._look_up(kept)
+
+    def _look_up(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the units with these numbers end to end, and where each unit ends (after a 0)."""
+        sizes = np.diff(self.ends)[order]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.ends[order] - ends[:-1], sizes)], ends
+
+    def _learn(self) -> None:
+        """Encode the units that have a number but no ids yet, in multithreaded calls."""
+        new = list(islice(self.numbers, len(self.ends) - 1, None))
         for at in range(0, len(new), 16_384):  # the library's results are many times larger than the ids
-            found += [coded.ids for coded in self.core.encode_batch_fast(new[at : at + 16_384], add_special_tokens=False)]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            units = new[at : at + 16_384]
+            groups = [units[low : low + self.together] for low in range(0, len(units), self.together)]
+            coded = self.core.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+            found = [group.ids for group in coded]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
+            ends = np.cumsum(sizes)
+            if self.together > 1:
+                widths = pc.binary_length(pa.array(units, pa.large_string())).to_numpy()
+                ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(widths)) + 1
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+            self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts end to end, where each text ends (after a 0), and whether its ids decode to it."""
@@ -135,23 +161,27 @@ class Codec:
             self._forget()
         plain = [self.normalise(text) if text else "" for text in texts]
         units = [self._words(text) for text in plain] if self.wordwise else [[text] if text else [] for text in plain]
-        self._learn(chain.from_iterable(units))
         counts = np.fromiter(map(len, units), np.int64, len(units))
         order = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(units)), np.int64, counts.sum())
-        sizes = np.diff(self.ends)[order]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(self.ends[order] - ends[:-1], sizes)
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        ids, ends = self.ids[at], ends[bounds]
-        back = (self._spell(ids[low:high].tolist()) for low, high in zip(ends, ends[1:]))
-        return ids, ends, np.fromiter((a == b.encode() for a, b in zip(back, texts)), bool, len(texts))
-
-    def _spell(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(self.prefix)
-
-    def decode(self, ids: Iterable[Sequence[int]]) -> list[str]:
+        self._learn()
+        uses = np.bincount(order, minlength=len(self.numbers))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        ids, ends = self._look_up(order)
+        ends = ends[np.concatenate([[0], np.cumsum(counts)])]
+        return ids, ends, np.fromiter((a == b.encode() for a, b in zip(self._spell(ids, ends), texts)), bool, len(texts))
+
+    def _spell(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """The bytes that the ids of each text stand for."""
+        _, places, spelled = self.spelled.take(pa.array(ids)).buffers()
+        places = np.frombuffer(places, np.int64)[ends].tolist()
+        return (spelled[low:high].to_pybytes().removeprefix(self.prefix) for low, high in zip(places, places[1:]))
+
+    def decode(self, ids: Sequence[Sequence[int]]) -> list[str]:
         """Texts of lists of ids; bytes that are not UTF-8 become replacement characters."""
-        return [self._spell(row).decode("utf-8", "replace") for row in ids]
+        ends = np.cumsum([0, *map(len, ids)])
+        spelled = self._spell(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]), ends)
+        return [text.decode("utf-8", "replace") for text in spelled]
 
 
 def check_parity(model: bytes, texts: Sequence[str]) -> None:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from salescope.llm.license_scan import evaluate, scan_licences
 from salescope.llm.lm_score import codes, score_documents
@@ -117,6 +118,30 @@ def test_restored_compares_the_decoded_text(docs):
     assert not codec.encode(["good day"])[2].any()
 
 
+def test_words_share_results_and_frequent_ones_are_encoded_once():
+    """Made-up words, some with characters that only bytes can spell."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = file.read()
+    codec, original = Codec(model, held=50), SentencePieceProcessor(model_proto=model)
+    core, asked = codec.core, []
+
+    class Counted:
+        def encode_batch_fast(self, inputs, **options):
+            asked.append(inputs)
+            return core.encode_batch_fast(inputs, **options)
+
+    codec.core = Counted()
+    for batch in range(12):
+        rare = [f"{'🜁é\n<0x41>'[i % 9 :]}w{batch}x{i}\U00013000" for i in range(40)]
+        texts = ["the of the " + "  ".join(rare), "", "of the " * 3]
+        ids, ends, restored = codec.encode(texts)
+        assert restored.all()
+        assert [ids[low:high].tolist() for low, high in zip(ends, ends[1:])] == [original.encode(text) for text in texts]
+    assert sum(map(len, asked)) == 12  # one result a batch
+    assert sum(group.count("▁the") for groups in asked for group in groups) == 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: toxic ones hold one of a few invented insults.
     rng = np.random.default_rng(2)
